@@ -1,21 +1,177 @@
 """Named queries over a folder of landed tables.
 
 Each function takes ``(spark, base)``: a session and the folder that holds the
-landed tables (``post_polls.parquet``, ``redirects.parquet``, ...). It returns a
-DataFrame; jobs that keep state write it under the session's checkpoint folder
-and return what they committed.
+landed tables (``post_polls.parquet``, ``redirects.parquet``, ...), and returns
+a DataFrame. The four jobs and the scheduled run commit their state under the
+session's checkpoint folder and return what they committed; the reports build
+the jobs' results in memory and write nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from launchpulse.plans import ingest as _ingest
+from launchpulse.plans import alerts, audits, ingest, matching, people
+from launchpulse.plans.derived import Derived
+from launchpulse.plans.observations import product_facts
+from launchpulse.plans.run import AlertRun
+from launchpulse.session import new_run_dir
 from launchpulse.sources.landed import LandedTables
 
 
+def _run(spark: SparkSession, base: str, label: str) -> AlertRun:
+    return AlertRun(spark, LandedTables(spark, base), new_run_dir(spark, label))
+
+
+# ---- jobs ------------------------------------------------------------------
 def ingest_job(spark: SparkSession, base: str) -> DataFrame:
-    """Every landed poll ingested into empty state, with redirects resolved."""
+    """Every landed poll ingested into empty state, redirects resolved; the product table."""
+    return ingest.product_report(_run(spark, base, "ingest").run_ingest())
+
+
+def match_job(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest, then link every product to a company; the link table."""
+    return _run(spark, base, "match").run_match().links
+
+
+def stakeholder_job(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest, match, then fetch every linked company's stakeholders."""
+    people_state = _run(spark, base, "stakeholders").run_stakeholders()
+    return people_state.stakeholders.select("al_company_id", "user_id", "twitter_handle")
+
+
+def notify_job(spark: SparkSession, base: str) -> DataFrame:
+    """The outbox of a notify run on the state the three earlier jobs commit."""
+    return _run(spark, base, "notify").run_notify()
+
+
+def launch_alert_run(spark: SparkSession, base: str) -> DataFrame:
+    """One scheduled run of all four jobs from empty state and the landed ledger."""
+    return _run(spark, base, "run").run_all()
+
+
+# ---- daily reports and alerts ----------------------------------------------
+def todays_report(spark: SparkSession, base: str) -> DataFrame:
+    d = Derived(spark, base)
+    return alerts.daily_report(d.products, d.landed.notifications, d.as_of, 0, d.rules)
+
+
+def products_since_yesterday(spark: SparkSession, base: str) -> DataFrame:
+    d = Derived(spark, base)
+    return alerts.daily_report(d.products, d.landed.notifications, d.as_of, 1, d.rules)
+
+
+def due_milestones(spark: SparkSession, base: str) -> DataFrame:
+    """Today's products past a milestone above their largest notified count."""
+    d = Derived(spark, base)
+    return d.due.select(F.col("id").alias("product_id"), "name", "votes_count", "tier")
+
+
+def due_milestones_each(spark: SparkSession, base: str) -> DataFrame:
+    d = Derived(spark, base)
+    due = alerts.due_milestones(d.products, d.landed.notifications, d.as_of, d.rules, "each")
+    return due.select("id", "notified_votes", "votes_count", "tier")
+
+
+def notified_levels(spark: SparkSession, base: str) -> DataFrame:
+    return alerts.notified_levels(LandedTables(spark, base).notifications)
+
+
+def replay_milestones(spark: SparkSession, base: str) -> DataFrame:
     t = LandedTables(spark, base)
-    state = _ingest.ingest_all(spark, t.post_polls, t.redirects)
-    return _ingest.product_report(state)
+    return alerts.replay(t.post_polls, t.notifications).drop("polled_at")
+
+
+def alert_volume_by_day(spark: SparkSession, base: str) -> DataFrame:
+    from launchpulse.functions.timecols import local_date
+    from launchpulse.config import DEFAULT_RULES
+    t = LandedTables(spark, base)
+    fired = alerts.replay(t.post_polls, t.notifications)
+    day = local_date(F.col("polled_at"), DEFAULT_RULES.local_tz)
+    return fired.groupBy(day.alias("alert_day"), "tier").agg(
+        F.count(F.lit(1)).alias("alerts"), F.count_distinct("product_id").alias("products"))
+
+
+def silent_alerts(spark: SparkSession, base: str) -> DataFrame:
+    d = Derived(spark, base)
+    return alerts.silent_alerts(d.due, d.links, d.stakeholders, d.landed.short_links)
+
+
+def duplicate_messages(spark: SparkSession, base: str) -> DataFrame:
+    d = Derived(spark, base)
+    return (d.outbox.groupBy("product_id", "handle")
+            .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("user_id").alias("people"))
+            .where(F.col("copies") > 1))
+
+
+# ---- URLs and matching -----------------------------------------------------
+def pending_url_resolution(spark: SparkSession, base: str) -> DataFrame:
+    t = LandedTables(spark, base)
+    return audits.pending_url_resolution(product_facts(t.post_polls), t.redirects)
+
+
+def unresolved_urls(spark: SparkSession, base: str) -> DataFrame:
+    d = Derived(spark, base)
+    return audits.unresolved_urls(d.products, d.landed.redirects)
+
+
+def url_resolution_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    return audits.url_resolution_outcomes(LandedTables(spark, base).redirects)
+
+
+def origin_skew(spark: SparkSession, base: str) -> DataFrame:
+    return audits.origin_skew(Derived(spark, base).products)
+
+
+def company_domain_index(spark: SparkSession, base: str) -> DataFrame:
+    return audits.company_domain_index(LandedTables(spark, base).startups)
+
+
+def company_match_funnel(spark: SparkSession, base: str) -> DataFrame:
+    return audits.company_match_funnel(Derived(spark, base).stages)
+
+
+def match_rate_by_day(spark: SparkSession, base: str) -> DataFrame:
+    d = Derived(spark, base)
+    return audits.match_rate_by_day(d.products, d.links, d.rules)
+
+
+def recoverable_matches(spark: SparkSession, base: str) -> DataFrame:
+    d = Derived(spark, base)
+    t = d.landed
+    return matching.first_link_misses_recoverable(d.stages, t.search_results, t.slug_lookups,
+                                                  t.startups, d.rules)
+
+
+def company_launch_summary(spark: SparkSession, base: str) -> DataFrame:
+    d = Derived(spark, base)
+    return audits.company_launch_summary(d.products, d.links, d.rules)
+
+
+# ---- people ----------------------------------------------------------------
+def role_name_audit(spark: SparkSession, base: str) -> DataFrame:
+    return people.role_name_audit(LandedTables(spark, base).startup_roles)
+
+
+def stakeholder_funnel(spark: SparkSession, base: str) -> DataFrame:
+    t = LandedTables(spark, base)
+    return people.stakeholder_funnel(t.startup_roles, t.profiles)
+
+
+def handle_audit(spark: SparkSession, base: str) -> DataFrame:
+    return people.handle_audit(LandedTables(spark, base).profiles)
+
+
+def stakeholder_reach(spark: SparkSession, base: str) -> DataFrame:
+    d = Derived(spark, base)
+    return people.stakeholder_reach(d.stakeholders, d.links)
+
+
+def recipients_per_product(spark: SparkSession, base: str) -> DataFrame:
+    d = Derived(spark, base)
+    return people.recipients_per_product(d.stakeholders, d.links)
+
+
+def shared_people_components(spark: SparkSession, base: str) -> DataFrame:
+    return people.shared_people_components(LandedTables(spark, base).startup_roles)
