@@ -1,42 +1,49 @@
-"""In-memory results of the jobs from empty state, for reports that read them.
+"""Committed job results for the reports that read them.
 
 Reports such as match rates or stakeholder reach need the tables the jobs
-would produce from the landed data. :class:`Derived` builds those as lazy
-DataFrames without writing anything; the scheduled run in
-:mod:`launchpulse.plans.run` is what commits them.
+produce from the landed data. :class:`Derived` runs the jobs through
+:class:`launchpulse.plans.run.AlertRun` and reads their committed tables, so
+every report starts from Parquet files instead of re-deriving the whole job
+chain in one plan. Within one application, reports on the same landed folder
+and parameters share one run folder: a step already committed there is read,
+not recomputed. Pass ``fresh=True`` to start a new run, for example after new
+responses have landed.
 """
 
 from __future__ import annotations
 
+import hashlib
+import os
 from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from launchpulse import schemas as S
 from launchpulse.config import DEFAULT_AS_OF, DEFAULT_RULES, AlertRules
-from launchpulse.plans import alerts, ingest, matching, stakeholders
+from launchpulse.plans import alerts, ingest, matching
+from launchpulse.plans.run import AlertRun, RunOptions
+from launchpulse.session import checkpoint_root, new_run_dir
 from launchpulse.sources.landed import LandedTables
 
 
+def shared_run_dir(spark: SparkSession, base: str, as_of: datetime, rules: AlertRules) -> str:
+    key = hashlib.sha1(repr((os.path.abspath(base), as_of.isoformat(), rules)).encode()).hexdigest()[:16]
+    return os.path.join(checkpoint_root(spark), "runs", f"reports-{key}")
+
+
 class Derived:
     def __init__(self, spark: SparkSession, base: str, rules: AlertRules = DEFAULT_RULES,
-                 as_of: datetime = DEFAULT_AS_OF):
+                 as_of: datetime = DEFAULT_AS_OF, fresh: bool = False):
         self.spark = spark
         self.landed = LandedTables(spark, base)
         self.rules = rules
         self.as_of = as_of
-
-    def _empty(self, name):
-        return self.spark.createDataFrame([], S.STATE[name])
-
-    @cached_property
-    def ingest_state(self) -> ingest.IngestState:
-        return ingest.ingest_all(self.spark, self.landed.post_polls, self.landed.redirects)
+        run_dir = new_run_dir(spark, "reports") if fresh else shared_run_dir(spark, base, as_of, rules)
+        self.run = AlertRun(spark, self.landed, run_dir, options=RunOptions(as_of=as_of, rules=rules))
 
     @cached_property
     def products(self) -> DataFrame:
-        return ingest.product_report(self.ingest_state)
+        return ingest.product_report(self.run.run_ingest())
 
     @cached_property
     def stages(self) -> DataFrame:
@@ -44,32 +51,19 @@ class Derived:
         return matching.product_stages(self.products, t.search_results, t.slug_lookups,
                                        t.startups, self.rules)
 
-    @cached_property
-    def match_state(self) -> matching.MatchState:
-        t = self.landed
-        empty = matching.MatchState(self._empty("product_al_company"), self._empty("al_companies"))
-        return matching.match(empty, self.products, t.search_results, t.slug_lookups,
-                              t.startups, self.rules)
-
     @property
     def links(self) -> DataFrame:
-        return self.match_state.links
+        return self.run.run_match().links
 
-    @cached_property
+    @property
     def stakeholders(self) -> DataFrame:
-        empty = stakeholders.StakeholderState(
-            self._empty("al_company_stakeholders"),
-            self._empty("al_company_stakeholders_fetch_attempted"))
-        return stakeholders.fetch_stakeholders(
-            empty, self.links, self.landed.startup_roles, self.landed.profiles,
-            self.rules).stakeholders
+        return self.run.run_stakeholders().stakeholders
 
     @cached_property
     def due(self) -> DataFrame:
         return alerts.due_milestones(self.products, self.landed.notifications, self.as_of,
                                      self.rules, "max")
 
-    @cached_property
+    @property
     def outbox(self) -> DataFrame:
-        return alerts.outbox_messages(self.due, self.links, self.stakeholders,
-                                      self.landed.short_links, self.rules)
+        return self.run.run_notify()

@@ -59,9 +59,17 @@ def resolve_urls(products: DataFrame, url_ledger: DataFrame, redirects: DataFram
     return resolved, resolved.select("id")
 
 
-def ingest(state: IngestState, polls: DataFrame, redirects: DataFrame) -> IngestState:
-    """Apply one batch of landed polls (and the landed redirects) to the state."""
+def ingest(state: IngestState, polls: DataFrame, redirects: DataFrame,
+           materialize=None) -> IngestState:
+    """Apply one batch of landed polls (and the landed redirects) to the state.
+
+    ``materialize`` (for example ``DataFrame.checkpoint``) is applied to the
+    per-product summary of the batch, so the poll bodies are parsed once even
+    though three tables are written from it.
+    """
     facts = product_facts(polls)
+    if materialize is not None:
+        facts = materialize(facts)
     batch_products = facts.withColumn("product_url", F.lit(None).cast("string"))
     products = insert_if_absent(state.products, batch_products.select(*S.PRODUCTS.fieldNames()), "id")
     counts = keep_latest(state.counts, facts.select(*S.PRODUCT_COUNTS.fieldNames()), "id",

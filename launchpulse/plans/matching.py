@@ -129,11 +129,17 @@ class MatchState:
 
 def match(state: MatchState, products: DataFrame, search_results: DataFrame,
           slug_lookups: DataFrame, startups: DataFrame,
-          rules: AlertRules = DEFAULT_RULES) -> MatchState:
-    """Link every product that has no link row yet and whose decision is possible."""
+          rules: AlertRules = DEFAULT_RULES, materialize=None) -> MatchState:
+    """Link every product that has no link row yet and whose decision is possible.
+
+    ``materialize`` is applied to the decided products, from which both the
+    link and the company tables are written.
+    """
     queue = pending(products, state.links, "id", "product_id")
     decided = (product_stages(queue, search_results, slug_lookups, startups, rules)
                .where(~F.col("stage").isin(*PENDING_STAGES)))
+    if materialize is not None:
+        decided = materialize(decided)
     new_links = decided.select("product_id", "al_company_id")
     matched_docs = (decided.where(F.col("stage") == "matched")
                     .groupBy(F.col("al_company_id").alias("id"))

@@ -26,12 +26,23 @@ from launchpulse import schemas as S
 from launchpulse.config import DEFAULT_AS_OF, DEFAULT_RULES, AlertRules
 from launchpulse.plans import alerts, ingest, matching, stakeholders
 from launchpulse.plans.state import StateDir
+from launchpulse.session import checkpoint_root
 from launchpulse.sources.landed import LandedTables
 
 STEPS = ("ingest", "match", "stakeholders", "notify")
 _DONE = T.StructType([T.StructField("step", T.StringType())])
 
 
+def _checkpoint(df: DataFrame) -> DataFrame:
+    """Persist an intermediate result several tables of a step are written from.
+
+    A reliable checkpoint lives in the session's checkpoint folder, so a lost
+    executor does not send the step back to the landed responses.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 @dataclass
 class RunOptions:
     as_of: datetime = DEFAULT_AS_OF
@@ -75,7 +86,8 @@ class AlertRun:
         out = self.step("ingest")
         if not self.done("ingest"):
             start = ingest.IngestState.read(self._start("ingest"))
-            ingest.ingest(start, self.landed.post_polls, self.landed.redirects).write(out)
+            ingest.ingest(start, self.landed.post_polls, self.landed.redirects,
+                          materialize=_checkpoint).write(out)
             self._finish("ingest")
         return ingest.IngestState.read(out)
 
@@ -88,7 +100,8 @@ class AlertRun:
             products = self.products()
             start = matching.MatchState.read(self._start("match"))
             matching.match(start, products, self.landed.search_results, self.landed.slug_lookups,
-                           self.landed.startups, self.options.rules).write(out)
+                           self.landed.startups, self.options.rules,
+                           materialize=_checkpoint).write(out)
             self._finish("match")
         return matching.MatchState.read(out)
 
