@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchpulse.plans import alerts, audits, ingest, matching, people
+from launchpulse.plans import alerts, audits, ingest, launches, matching, people, polls, timeline
 from launchpulse.plans.derived import Derived
 from launchpulse.plans.observations import product_facts
 from launchpulse.plans.run import AlertRun
@@ -175,3 +175,78 @@ def recipients_per_product(spark: SparkSession, base: str) -> DataFrame:
 
 def shared_people_components(spark: SparkSession, base: str) -> DataFrame:
     return people.shared_people_components(LandedTables(spark, base).startup_roles)
+
+
+# ---- feed health -------------------------------------------------------------
+def duplicate_polls(spark: SparkSession, base: str) -> DataFrame:
+    return polls.duplicate_polls(LandedTables(spark, base).post_polls)
+
+
+def poll_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    return polls.split_polls(LandedTables(spark, base).post_polls)[1]
+
+
+def late_polls(spark: SparkSession, base: str) -> DataFrame:
+    return polls.late_polls(LandedTables(spark, base).post_polls)
+
+
+def feed_day_coverage(spark: SparkSession, base: str) -> DataFrame:
+    return polls.feed_day_coverage(LandedTables(spark, base).post_polls)
+
+
+def poll_gaps(spark: SparkSession, base: str) -> DataFrame:
+    return polls.poll_gaps(LandedTables(spark, base).post_polls)
+
+
+def post_day_mismatch(spark: SparkSession, base: str) -> DataFrame:
+    return timeline.post_day_mismatch(LandedTables(spark, base).post_polls)
+
+
+# ---- vote histories ----------------------------------------------------------
+def vote_timeline(spark: SparkSession, base: str) -> DataFrame:
+    return timeline.vote_timeline(LandedTables(spark, base).post_polls)
+
+
+def vote_regressions(spark: SparkSession, base: str) -> DataFrame:
+    return timeline.vote_regressions(LandedTables(spark, base).post_polls)
+
+
+def rename_history(spark: SparkSession, base: str) -> DataFrame:
+    return timeline.rename_history(LandedTables(spark, base).post_polls)
+
+
+def product_versions(spark: SparkSession, base: str) -> DataFrame:
+    return timeline.product_versions(LandedTables(spark, base).post_polls)
+
+
+def milestone_crossings(spark: SparkSession, base: str) -> DataFrame:
+    return timeline.milestone_crossings(LandedTables(spark, base).post_polls)
+
+
+def votes_as_of(spark: SparkSession, base: str) -> DataFrame:
+    return timeline.votes_as_of(LandedTables(spark, base).post_polls)
+
+
+def vote_velocity(spark: SparkSession, base: str) -> DataFrame:
+    return timeline.vote_velocity(LandedTables(spark, base).post_polls)
+
+
+def hourly_vote_rollup(spark: SparkSession, base: str) -> DataFrame:
+    return timeline.hourly_vote_rollup(LandedTables(spark, base).post_polls)
+
+
+# ---- launches ----------------------------------------------------------------
+def daily_leaderboard(spark: SparkSession, base: str) -> DataFrame:
+    return launches.daily_leaderboard(LandedTables(spark, base).post_polls)
+
+
+def daily_launch_stats(spark: SparkSession, base: str) -> DataFrame:
+    return launches.daily_launch_stats(LandedTables(spark, base).post_polls)
+
+
+def hunter_activity(spark: SparkSession, base: str) -> DataFrame:
+    return launches.hunter_activity(LandedTables(spark, base).post_polls)
+
+
+def launch_time_profile(spark: SparkSession, base: str) -> DataFrame:
+    return launches.launch_time_profile(LandedTables(spark, base).post_polls)
