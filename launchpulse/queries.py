@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchpulse.plans import alerts, audits, ingest, launches, matching, people, polls, timeline
+from launchpulse.plans import (alerts, audits, estimates, ingest, integrity, launches, matching,
+                               people, polls, signups, timeline)
 from launchpulse.plans.derived import Derived
 from launchpulse.plans.observations import product_facts
 from launchpulse.plans.run import AlertRun
 from launchpulse.session import new_run_dir
 from launchpulse.sources.landed import LandedTables
+from launchpulse.sources.signup_log import append_signups, log_entries, read_signup_log
 
 
 def _run(spark: SparkSession, base: str, label: str) -> AlertRun:
@@ -250,3 +252,33 @@ def hunter_activity(spark: SparkSession, base: str) -> DataFrame:
 
 def launch_time_profile(spark: SparkSession, base: str) -> DataFrame:
     return launches.launch_time_profile(LandedTables(spark, base).post_polls)
+
+
+# ---- estimates -----------------------------------------------------------------
+def approx_distinct_hunters(spark: SparkSession, base: str) -> DataFrame:
+    return estimates.approx_distinct_hunters(LandedTables(spark, base).post_polls)
+
+
+def approx_vote_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return estimates.approx_vote_quantiles(LandedTables(spark, base).post_polls)
+
+
+def approx_top_origins(spark: SparkSession, base: str) -> DataFrame:
+    return estimates.approx_top_origins(LandedTables(spark, base).redirects)
+
+
+# ---- signups and integrity -------------------------------------------------------
+def signup_log(spark: SparkSession, base: str) -> DataFrame:
+    """Append the submitted signups to a fresh log and read it back."""
+    import os
+    path = os.path.join(new_run_dir(spark, "signups"), "signup_log")
+    append_signups(LandedTables(spark, base).signups, path)
+    return read_signup_log(spark, path)
+
+
+def signup_contacts(spark: SparkSession, base: str) -> DataFrame:
+    return signups.clean_contacts(log_entries(LandedTables(spark, base).signups))
+
+
+def key_violations(spark: SparkSession, base: str) -> DataFrame:
+    return integrity.key_violations(LandedTables(spark, base))
