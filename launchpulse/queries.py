@@ -9,6 +9,8 @@ the jobs' results in memory and write nothing.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ from launchpulse.plans.run import AlertRun
 from launchpulse.session import new_run_dir
 from launchpulse.sources.landed import LandedTables
 from launchpulse.sources.signup_log import append_signups, log_entries, read_signup_log
+from launchpulse.streaming.hourly_stream import run_hourly_stream
+from launchpulse.streaming.ingest_stream import run_ingest_stream
+from launchpulse.streaming.milestones_stream import run_milestone_stream
 
 
 def _run(spark: SparkSession, base: str, label: str) -> AlertRun:
@@ -270,7 +275,6 @@ def approx_top_origins(spark: SparkSession, base: str) -> DataFrame:
 # ---- signups and integrity -------------------------------------------------------
 def signup_log(spark: SparkSession, base: str) -> DataFrame:
     """Append the submitted signups to a fresh log and read it back."""
-    import os
     path = os.path.join(new_run_dir(spark, "signups"), "signup_log")
     append_signups(LandedTables(spark, base).signups, path)
     return read_signup_log(spark, path)
@@ -282,3 +286,32 @@ def signup_contacts(spark: SparkSession, base: str) -> DataFrame:
 
 def key_violations(spark: SparkSession, base: str) -> DataFrame:
     return integrity.key_violations(LandedTables(spark, base))
+
+
+# ---- streams -----------------------------------------------------------------------
+_POLLS_FILE = "post_polls.parquet"
+
+
+def stream_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest the landed polls as a stream; the product state after the last micro-batch."""
+    run = new_run_dir(spark, "stream-ingest")
+    state = run_ingest_stream(spark, base, LandedTables(spark, base).redirects,
+                              os.path.join(run, "state"), os.path.join(run, "checkpoint"),
+                              file_glob=_POLLS_FILE)
+    return ingest.product_report(state)
+
+
+def stream_milestones(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts fired by the stateful alert stream over the landed polls."""
+    run = new_run_dir(spark, "stream-alerts")
+    fired = run_milestone_stream(spark, base, LandedTables(spark, base).notifications,
+                                 os.path.join(run, "alerts"), os.path.join(run, "checkpoint"),
+                                 file_glob=_POLLS_FILE)
+    return fired.select("product_id", "poll_seq", "tier", "votes_count")
+
+
+def stream_hourly_votes(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly vote windows of the poll stream, with a 24-hour lateness bound."""
+    run = new_run_dir(spark, "stream-hourly")
+    return run_hourly_stream(spark, base, os.path.join(run, "windows"),
+                             os.path.join(run, "checkpoint"), file_glob=_POLLS_FILE)
