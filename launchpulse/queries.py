@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchpulse.plans import (alerts, audits, estimates, ingest, integrity, launches, matching,
+from launchpulse.plans import (alerts, audits, estimates, forecast, ingest, integrity, launches, matching,
                                people, polls, signups, timeline)
 from launchpulse.plans.derived import Derived
 from launchpulse.plans.observations import product_facts
@@ -315,3 +315,8 @@ def stream_hourly_votes(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "stream-hourly")
     return run_hourly_stream(spark, base, os.path.join(run, "windows"),
                              os.path.join(run, "checkpoint"), file_glob=_POLLS_FILE)
+
+
+def milestone_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Probability that each launch from November on passes 100 votes, from its first two hours."""
+    return forecast.milestone_forecast(LandedTables(spark, base).post_polls)
