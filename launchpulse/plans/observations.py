@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 from launchpulse.functions.timecols import local_date, parse_instant
 from launchpulse.sources.landed import poll_posts
 
-BY_PRODUCT = Window.partitionBy("product_id").orderBy("poll_seq", "pos")
+def by_product():
+    """Observations of one product in landing order."""
+    return Window.partitionBy("product_id").orderBy("poll_seq", "pos")
 
 
 def observations(polls: DataFrame) -> DataFrame:
     """One row per (product_id, poll_seq), ordered per product by landing."""
     posts = poll_posts(polls).withColumnRenamed("id", "product_id")
-    prev = F.lag("poll_seq").over(BY_PRODUCT)
+    prev = F.lag("poll_seq").over(by_product())
     return (posts.withColumn("_prev_seq", prev)
             .where(F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("poll_seq")))
             .drop("_prev_seq"))
