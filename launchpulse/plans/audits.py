@@ -20,12 +20,6 @@ from launchpulse.sources.landed import company_docs, redirect_locations
 _BLANK_RE = r"^\s*$"
 
 
-def with_total(df: DataFrame, total: DataFrame) -> DataFrame:
-    """Attach a one-row aggregate to every row through a broadcast equi-join on a constant."""
-    return (df.withColumn("_one", F.lit(1))
-            .join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one").drop("_one"))
-
-
 def unresolved_urls(products: DataFrame, redirects: DataFrame) -> DataFrame:
     """Resolved products without a usable origin, with the location used and why."""
     lost = products.where(F.col("url_attempted") & F.col("product_url").isNull())
@@ -61,11 +55,12 @@ def origin_skew(products: DataFrame, top: int = 20) -> DataFrame:
     per_origin = resolved.groupBy(F.col("product_url").alias("origin")).agg(
         F.count(F.lit(1)).alias("products"))
     leaders = per_origin.orderBy(F.desc("products"), F.asc("origin")).limit(top)
-    total = resolved.agg(F.count(F.lit(1)).alias("_total"))
+    # The denominator is one number, aggregated on the executors and read as a literal.
+    total = resolved.agg(F.count(F.lit(1))).first()[0]
     ranked = leaders.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.desc("products"), F.asc("origin"))))
-    return with_total(ranked, total).select(
-        "rank", "origin", "products", (F.col("products") / F.col("_total")).alias("share"))
+    share = F.col("products") / F.lit(total) if total else F.lit(None).cast("double")
+    return ranked.select("rank", "origin", "products", share.cast("double").alias("share"))
 
 
 def pending_url_resolution(facts: DataFrame, redirects: DataFrame) -> DataFrame:
