@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from launchpulse.config import DEFAULT_RULES, AlertRules
 from launchpulse.functions.timecols import local_date, local_hour
 from launchpulse.plans.observations import product_facts
+from launchpulse.session import checkpoint_root
 from launchpulse.sources.landed import poll_posts
 
 FEATURES = ["log_votes", "log_max_votes", "log_comments", "polls", "hours_seen",
@@ -71,12 +72,20 @@ def milestone_forecast(polls: DataFrame, split_day: date = date(2024, 11, 1),
                        horizon_h: float = 2.0, target: int = 100,
                        rules: AlertRules = DEFAULT_RULES) -> DataFrame:
     """``(product_id, p_over_100)`` for launches on or after ``split_day``."""
-    feats = early_features(polls, horizon_h, target, rules).where(F.col("launch_day").isNotNull())
+    # Written once to the checkpoint folder: training iterates over it, scoring reads it again.
+    checkpoint_root(polls.sparkSession)
+    feats = (early_features(polls, horizon_h, target, rules)
+             .where(F.col("launch_day").isNotNull()).checkpoint())
     train = feats.where(F.col("launch_day") < F.lit(split_day))
     score = feats.where(F.col("launch_day") >= F.lit(split_day))
+    n, positives = train.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    if n == 0 or positives in (0, n):
+        # Nothing to separate: score with the smoothed base rate of the training launches.
+        rate = (positives + 1.0) / (n + 2.0)
+        return score.select("product_id", F.lit(rate).alias("p_over_100"))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.05),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.05),
     ]).fit(train)
     scored = model.transform(score)
     return scored.select("product_id",
