@@ -20,23 +20,30 @@ _BLANK_RE = r"^\s*$"
 def duplicate_polls(polls: DataFrame) -> DataFrame:
     """``poll_seq`` values landed on more than one row, and whether the rows are identical.
 
-    Comparing the smallest and largest whole row (NULL-safe) decides identity
-    with a bounded, partially aggregated state per key.
+    Rows are compared by two independent hashes of the whole row (96 bits;
+    NULLs hash as NULLs), so only three numbers per row cross the shuffle, not
+    the response bodies. Two different rows agree on both hashes with
+    probability about 2^-96.
     """
-    row = F.struct(*polls.columns)
-    return (polls.groupBy("poll_seq")
-            .agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    cols = [F.col(c) for c in polls.columns]
+    fingerprint = F.struct(F.xxhash64(*cols).alias("a"), F.hash(*cols).alias("b"))
+    return (polls.select("poll_seq", fingerprint.alias("_f"))
+            .groupBy("poll_seq")
+            .agg(F.count(F.lit(1)).alias("copies"), F.min("_f").alias("_lo"), F.max("_f").alias("_hi"))
             .where(F.col("copies") > 1)
-            .select("poll_seq", "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")))
+            .select("poll_seq", "copies", (F.col("_lo") == F.col("_hi")).alias("identical")))
 
 
 def distinct_polls(polls: DataFrame) -> DataFrame:
-    """One row per ``poll_seq``; rows equal in ``poll_seq`` are copies of one response."""
+    """One row per ``poll_seq``; rows equal in ``poll_seq`` are copies of one response.
+
+    Callers project to the columns they need first, so the de-duplication
+    shuffle does not carry response bodies.
+    """
     return polls.dropDuplicates(["poll_seq"])
 
 
-def classify_polls(polls: DataFrame) -> DataFrame:
-    """Each distinct poll with ``reason`` (NULL when ingestible as a whole) and ``n_bad``."""
+def _classified_rows(polls: DataFrame) -> DataFrame:
     posts = F.from_json("body", S.POLL_BODY)["posts"]
     body = F.col("body")
     n_bad = F.size(F.filter(posts, lambda p: p.isNull() | p["id"].isNull()))
@@ -45,22 +52,34 @@ def classify_polls(polls: DataFrame) -> DataFrame:
               .when(F.try_parse_json(body).isNull(), "malformed")
               .when(posts.isNull() | (F.size(posts) == 0), "no_posts")
               .when(n_bad > 0, "post_without_id"))
-    return distinct_polls(polls).select(
-        "poll_seq", "day", "polled_at", "body", reason.alias("reason"),
+    return polls.select(
+        "*", reason.alias("reason"),
         F.when(reason == "post_without_id", n_bad).cast("bigint").alias("n_bad"),
         F.coalesce(F.size(posts), F.lit(0)).alias("n_posts"))
 
 
+def classify_polls(polls: DataFrame) -> DataFrame:
+    """Each distinct poll with ``reason`` (NULL when ingestible as a whole), ``n_bad``, ``n_posts``.
+
+    Bodies are classified where they are read; only the small result columns
+    are de-duplicated.
+    """
+    return distinct_polls(_classified_rows(polls).select(
+        "poll_seq", "day", "polled_at", "reason", "n_bad", "n_posts"))
+
+
 def split_polls(polls: DataFrame):
     """``(clean, quarantine)``: polls that feed ingest and polls set aside.
 
     A poll with some posts lacking an id is quarantined for those posts and
-    still feeds its good posts to ingest.
+    still feeds its good posts to ingest. The clean side keeps repeated copies,
+    which ingest's ordered aggregations absorb, so no body is shuffled here.
     """
-    classified = classify_polls(polls)
-    quarantine = classified.where(F.col("reason").isNotNull()).select("poll_seq", "day", "reason", "n_bad")
-    clean = (classified.where(F.col("reason").isNull() | (F.col("reason") == "post_without_id"))
-             .select("poll_seq", "day", "polled_at", "body"))
+    rows = _classified_rows(polls)
+    quarantine = distinct_polls(rows.where(F.col("reason").isNotNull())
+                                .select("poll_seq", "day", "reason", "n_bad"))
+    clean = (rows.where(F.col("reason").isNull() | (F.col("reason") == "post_without_id"))
+             .select(*polls.columns))
     return clean, quarantine
 
 

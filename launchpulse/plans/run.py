@@ -1,7 +1,8 @@
 """A scheduled run: ingest, match, stakeholders and notify, in that order.
 
 Each step reads the state the previous step committed and commits its own
-tables to ``<run>/<step>/``; a small ``done`` table marks the step finished.
+tables to ``<run>/<step>/``; the ingest step also sets aside polls that cannot
+be ingested in ``<run>/ingest/poll_quarantine`` and feeds only the rest; a small ``done`` table marks the step finished.
 Restarting the same run skips finished steps and resumes from their
 committed state. A run can start from the state of an earlier run
 (``previous``), in which case already ingested products, linked products,
@@ -25,12 +26,15 @@ from pyspark.sql import types as T
 from launchpulse import schemas as S
 from launchpulse.config import DEFAULT_AS_OF, DEFAULT_RULES, AlertRules
 from launchpulse.plans import alerts, ingest, matching, stakeholders
+from launchpulse.plans.polls import split_polls
 from launchpulse.plans.state import StateDir
 from launchpulse.session import checkpoint_root
 from launchpulse.sources.landed import LandedTables
 
 STEPS = ("ingest", "match", "stakeholders", "notify")
 _DONE = T.StructType([T.StructField("step", T.StringType())])
+QUARANTINE = T.StructType([T.StructField("poll_seq", T.LongType()), T.StructField("day", T.DateType()),
+                           T.StructField("reason", T.StringType()), T.StructField("n_bad", T.LongType())])
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -86,7 +90,9 @@ class AlertRun:
         out = self.step("ingest")
         if not self.done("ingest"):
             start = ingest.IngestState.read(self._start("ingest"))
-            ingest.ingest(start, self.landed.post_polls, self.landed.redirects,
+            clean, quarantine = split_polls(self.landed.post_polls)
+            out.write("poll_quarantine", quarantine, QUARANTINE)
+            ingest.ingest(start, clean, self.landed.redirects,
                           materialize=_checkpoint).write(out)
             self._finish("ingest")
         return ingest.IngestState.read(out)
