@@ -108,12 +108,16 @@ def usable_recipients(links: DataFrame, stakeholders: DataFrame) -> DataFrame:
 
 def outbox_messages(due: DataFrame, links: DataFrame, stakeholders: DataFrame,
                     short_links: DataFrame, rules: AlertRules = DEFAULT_RULES,
-                    parts: int = 8) -> DataFrame:
+                    parts: int | None = None) -> DataFrame:
     """One message per due product and recipient handle, with its send offset.
 
     Needs a short link; ``send_offset_s`` is the send interval times the
-    message's 1-based position in (product_id, handle, user_id) order.
+    message's 1-based position in (product_id, handle, user_id) order. The
+    numbering uses ``parts`` range partitions (default: the session's shuffle
+    partitions).
     """
+    if parts is None:
+        parts = int(due.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shorts = short_links.where(F.col("short_url").isNotNull())
     due_links = links.join(due.select(F.col("id").alias("product_id")), "product_id", "left_semi")
     rec = usable_recipients(due_links, stakeholders)

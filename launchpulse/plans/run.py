@@ -53,7 +53,7 @@ class RunOptions:
     rules: AlertRules = field(default_factory=lambda: DEFAULT_RULES)
     stakeholder_key: str = "person"
     mark_stakeholders_attempted: bool = True
-    outbox_parts: int = 8
+    outbox_parts: int | None = None
 
 
 class AlertRun:
