@@ -61,13 +61,25 @@ class AlertRun:
 
     def __init__(self, spark: SparkSession, landed: LandedTables, run_dir: str,
                  previous: str | None = None, options: RunOptions | None = None,
-                 ledger: DataFrame | None = None):
+                 ledger: DataFrame | None = None, upstream: "AlertRun | None" = None,
+                 own_steps=STEPS):
+        """``upstream`` supplies the committed results of the steps not in ``own_steps``.
+
+        A job that only needs fresh output of its own step (for example
+        matching from empty link state) can take the products of an ingest
+        already committed on the same landed data instead of ingesting again.
+        """
         self.spark = spark
         self.landed = landed
         self.run_dir = run_dir
         self.previous = previous
         self.options = options or RunOptions()
         self._ledger = ledger
+        self.upstream = upstream
+        self.own_steps = tuple(own_steps)
+
+    def _delegate(self, name: str):
+        return self.upstream if self.upstream is not None and name not in self.own_steps else None
 
     def step(self, name: str) -> StateDir:
         return StateDir(self.spark, os.path.join(self.run_dir, name))
@@ -87,6 +99,9 @@ class AlertRun:
 
     # ---- steps -----------------------------------------------------------
     def run_ingest(self) -> ingest.IngestState:
+        up = self._delegate("ingest")
+        if up is not None:
+            return up.run_ingest()
         out = self.step("ingest")
         if not self.done("ingest"):
             start = ingest.IngestState.read(self._start("ingest"))
@@ -101,6 +116,9 @@ class AlertRun:
         return ingest.product_report(self.run_ingest())
 
     def run_match(self) -> matching.MatchState:
+        up = self._delegate("match")
+        if up is not None:
+            return up.run_match()
         out = self.step("match")
         if not self.done("match"):
             products = self.products()
@@ -112,6 +130,9 @@ class AlertRun:
         return matching.MatchState.read(out)
 
     def run_stakeholders(self) -> stakeholders.StakeholderState:
+        up = self._delegate("stakeholders")
+        if up is not None:
+            return up.run_stakeholders()
         out = self.step("stakeholders")
         if not self.done("stakeholders"):
             links = self.run_match().links
@@ -132,6 +153,9 @@ class AlertRun:
         return self.landed.notifications
 
     def run_notify(self) -> DataFrame:
+        up = self._delegate("notify")
+        if up is not None:
+            return up.run_notify()
         out = self.step("notify")
         if not self.done("notify"):
             o = self.options

@@ -27,8 +27,13 @@ from launchpulse.streaming.ingest_stream import run_ingest_stream
 from launchpulse.streaming.milestones_stream import run_milestone_stream
 
 
-def _run(spark: SparkSession, base: str, label: str) -> AlertRun:
-    return AlertRun(spark, LandedTables(spark, base), new_run_dir(spark, label))
+def _run(spark: SparkSession, base: str, label: str, own_steps=None) -> AlertRun:
+    """A fresh run; with ``own_steps``, earlier steps come from the shared committed run."""
+    landed = LandedTables(spark, base)
+    if own_steps is None:
+        return AlertRun(spark, landed, new_run_dir(spark, label))
+    shared = Derived(spark, base).run
+    return AlertRun(spark, landed, new_run_dir(spark, label), upstream=shared, own_steps=own_steps)
 
 
 # ---- jobs ------------------------------------------------------------------
@@ -38,19 +43,19 @@ def ingest_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def match_job(spark: SparkSession, base: str) -> DataFrame:
-    """Ingest, then link every product to a company; the link table."""
-    return _run(spark, base, "match").run_match().links
+    """Link every ingested product to a company, from empty link state; the link table."""
+    return _run(spark, base, "match", ("match",)).run_match().links
 
 
 def stakeholder_job(spark: SparkSession, base: str) -> DataFrame:
-    """Ingest, match, then fetch every linked company's stakeholders."""
-    people_state = _run(spark, base, "stakeholders").run_stakeholders()
+    """Fetch every linked company's stakeholders, from empty stakeholder state."""
+    people_state = _run(spark, base, "stakeholders", ("stakeholders",)).run_stakeholders()
     return people_state.stakeholders.select("al_company_id", "user_id", "twitter_handle")
 
 
 def notify_job(spark: SparkSession, base: str) -> DataFrame:
-    """The outbox of a notify run on the state the three earlier jobs commit."""
-    return _run(spark, base, "notify").run_notify()
+    """The outbox of a notify run on the committed state of the three earlier jobs."""
+    return _run(spark, base, "notify", ("notify",)).run_notify()
 
 
 def launch_alert_run(spark: SparkSession, base: str) -> DataFrame:
