@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from launchpulse.operators.graph import connected_components
+from launchpulse.operators.graph import connected_components, link_components
 from launchpulse.operators.sequence import global_positions, prefix_max_before
 from launchpulse.operators.sketches import heavy_hitters
 from launchpulse.operators.skew import hot_key_join
@@ -63,6 +63,14 @@ def test_components_match_union_find(spark):
     assert got == expected
 
 
+def test_a_long_chain_of_links_is_one_component(spark):
+    ids = list(range(300))
+    random.Random(9).shuffle(ids)
+    links = spark.createDataFrame([*zip(ids, ids[1:]), (900, 901), (950, 950), (None, 4)], "a bigint, b bigint")
+    got = {r.node: r.component for r in link_components(links, "a", "b").collect()}
+    assert got == {**dict.fromkeys(ids, 0), 900: 900, 901: 900, 950: 950}
+
+
 def test_heavy_hitters_bounds(spark):
     rnd = random.Random(4)
     items = ["big"] * 3000 + ["mid"] * 150 + ["edge"] * 110 + ["small"] * 40 + [f"u{i}" for i in range(6700)]
