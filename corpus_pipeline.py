@@ -23,10 +23,9 @@ def identified_language(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     can be told, and documents with letters keep a NULL ``lang``.
     """
     model = language_id.fit_languages(docs, tokenizer_file(PIECES))
-    if not model.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("lang", model.identify("text")["lang"])
-    return found.where(F.col("lang") != language_id.UNDETERMINED)
+    # The rest would be undetermined; a filter on the model's answer would run it twice.
+    docs = docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.withColumn("lang", model.identify("text")["lang"]) if model.languages else docs
 
 
 def exact_deduplicated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
