@@ -16,8 +16,8 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+from launchpulse.llm.text import text_udf
 from launchpulse.llm.tokens import Vocabulary, vocabulary
 
 LEAF_CHARS = 4096
@@ -59,7 +59,7 @@ def bpe_encode(text: Column | str, rank_path: str) -> Column:
     """Token ids of each whole text as bytes, four per id; NULL and empty texts give no ids."""
     rank_file = Path(rank_path).read_bytes()
 
-    @F.arrow_udf("binary")
+    @text_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = vocabulary(rank_file)
         for texts in batches:
@@ -72,7 +72,7 @@ def bpe_decode(ids: Column | str, rank_path: str) -> Column:
     """The bytes that the ids of :func:`bpe_encode` stand for."""
     rank_file = Path(rank_path).read_bytes()
 
-    @F.arrow_udf("binary")
+    @text_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = vocabulary(rank_file).pieces
         for rows in batches:

@@ -18,10 +18,12 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from launchpulse.llm.text import merged, text_udf
+
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST_WORD = 32
 LONGEST_PIECE = 12
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 UNDETERMINED = "und"
 SMOOTHING = 0.5
 
@@ -130,7 +132,7 @@ class LanguageModel:
         """A struct for each whole text: ``lang``, ``und`` if it has no letter or is NULL, and ``score``, the probability of that language."""
         model = self
 
-        @F.arrow_udf("struct<lang:string,score:double>")
+        @text_udf("struct<lang:string,score:double>")
         def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             scorer = Scorer(model)
             for texts in batches:
@@ -181,7 +183,7 @@ class Scorer(dict):
         self.scores, self.fresh = np.vstack([self.scores, new]), []
 
 
-def portions(texts: pa.Array, chars: int = 2_000_000) -> Iterator[list[str]]:
+def portions(texts: pa.Array, chars: int = 1_000_000) -> Iterator[list[str]]:
     """The texts in lists of about ``chars`` characters, at least one text each."""
     some, n = [], 0
     for text in texts:
@@ -213,7 +215,7 @@ def fit_languages(docs: DataFrame, model_path: str, text: str = "text", lang: st
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice, sums = Lattice(pieces), {}
-        for batch in batches:
+        for batch in merged(batches, 20_000):
             names, found, n = batch.column("lang").to_pylist(), batch.column("word").to_pylist(), batch.column("n").to_numpy()
             for name in set(names):
                 own = [i for i, x in enumerate(names) if x == name and len(found[i]) <= LONGEST_WORD]

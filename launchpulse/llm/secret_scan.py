@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from launchpulse.llm.text import text_udf
 from launchpulse.llm.tokens import Vocabulary, vocabulary
 
 KINDS = ("assign", "access", "hex", "random")
@@ -55,7 +56,7 @@ def find_secrets(text: Column | str, rank_path: str, ratio: float = CHARS_PER_TO
     """An array of spans for each whole text; empty where there is none or the text is NULL."""
     rank_file = Path(rank_path).read_bytes()
 
-    @F.arrow_udf(SPANS)
+    @text_udf(SPANS)
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
         words = vocabulary(rank_file)
@@ -70,7 +71,7 @@ def redact_secrets(docs: DataFrame, rank_path: str, text: str = "text", mark: st
     """``docs`` with every span found in ``text`` replaced by ``mark``; other texts stay as they are."""
     rank_file = Path(rank_path).read_bytes()
 
-    @F.arrow_udf("string")
+    @text_udf("string")
     def redact(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = vocabulary(rank_file)
         for texts in batches:

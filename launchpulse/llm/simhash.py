@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from launchpulse.llm.text import merged, text_udf
 from launchpulse.operators.graph import link_components
 from launchpulse.operators.skew import split_join
 from launchpulse.session import stored
@@ -50,7 +51,7 @@ def fingerprint_of(text: bytes, words: int) -> int:
 
 def simhash(text: Column | str, words: int = 3) -> Column:
     """The fingerprint of each whole text as a signed 64-bit integer; NULL counts as empty."""
-    @F.arrow_udf("long")
+    @text_udf("long")
     def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield pa.array([fingerprint_of(x.as_py() or b"", words) for x in texts], pa.int64())
@@ -115,7 +116,7 @@ def near_links(prints: DataFrame, radius: int = RADIUS, tile: int = TILE) -> Dat
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
-        for batch in batches:
+        for batch in merged(batches, 20_000):
             table = pa.Table.from_batches([batch] if rest is None else [rest, batch]).combine_chunks().to_batches()
             if not table:
                 continue

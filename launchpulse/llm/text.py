@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,3 +23,33 @@ def ascii_lower(text: Column) -> Column:
     """
     text = F.coalesce(text, F.lit(""))
     return F.when(text.rlike(OTHER_CAPITALS), F.translate(text, UPPER, UPPER.lower())).otherwise(F.lower(text))
+
+
+ROWS_AT_ONCE = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_AT_ONCE = 1000
+
+
+def text_udf(returns: str) -> Callable:
+    """An Arrow UDF over whole texts.
+
+    Spark's default of 10,000 rows at once takes hundreds of MB for long texts, in
+    the executor and in its Python workers. The session's setting is lowered to
+    TEXTS_AT_ONCE if it is higher or unlimited.
+    """
+    conf = SparkSession.active().conf
+    if not 0 < int(conf.get(ROWS_AT_ONCE)) <= TEXTS_AT_ONCE:
+        conf.set(ROWS_AT_ONCE, str(TEXTS_AT_ONCE))
+    return F.arrow_udf(returns)
+
+
+def merged(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least ``rows``, but for the last."""
+    some, n = [], 0
+    for batch in batches:
+        some.append(batch)
+        n += batch.num_rows
+        if n >= rows:
+            yield pa.Table.from_batches(some).combine_chunks().to_batches()[0]
+            some, n = [], 0
+    if n:
+        yield pa.Table.from_batches(some).combine_chunks().to_batches()[0]
