@@ -2,7 +2,7 @@
 
 A URL has a scheme when it starts with a letter followed by letters, digits,
 ``+``, ``.`` or ``-`` and then ``://``. The host is what follows, up to the
-first ``/``, ``?`` or ``#``, without ``user:pass@`` credentials and without a
+first ``/``, ``?`` or ``#``, without credentials, which end at its last ``@``, and without a
 ``:port``. Origins and hosts are lower-cased. A URL without a scheme or host
 gives NULL. This is a column expression, so it runs inside whole-stage codegen
 and needs no per-row library.
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from launchpulse.functions.text import replace_first
 
 SCHEME_RE = r"^[A-Za-z][A-Za-z0-9+.\-]*://"
-_ORIGIN_RE = r"^([A-Za-z][A-Za-z0-9+.\-]*)://(?:[^/?#@]*@)?([^/?#:]+)"
+_ORIGIN_RE = r"^([A-Za-z][A-Za-z0-9+.\-]*)://(?:[^/?#]*@)?([^/?#:@]+)"
 
 
 def has_scheme(url: Column) -> Column:

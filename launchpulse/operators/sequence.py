@@ -3,6 +3,7 @@
 * :func:`global_positions` numbers rows 1..n in a total order without moving
   all rows into one task: rows are range-partitioned on the order, numbered
   within their range, and each range adds the sizes of the ranges before it.
+  The ranges are written once: drawn again, their bounds could differ.
   Only one row per range (at most ``parts`` rows) is ever gathered.
 * :func:`prefix_max_before` gives, per row, the maximum of a value over the
   earlier rows of its group. Rows are cut into fixed-size blocks of the order
@@ -15,10 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from launchpulse.session import stored
+
 
 def global_positions(df: DataFrame, order_cols, parts: int, name: str = "position") -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order_cols`` order."""
-    ranged = df.repartitionByRange(parts, *order_cols).withColumn("_pid", F.spark_partition_id())
+    ranged = stored(df.repartitionByRange(parts, *order_cols).withColumn("_pid", F.spark_partition_id()), "ranges")
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols)))
     sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

@@ -1,49 +1,10 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
-
-:func:`hot_key_join` joins a large table to a table with one row per key. Keys
-that hold at least ``hot_rows`` rows of the large side are found with a
-partially aggregated count (at most ``rows / hot_rows`` keys, a proven bound),
-the large side's rows of those keys are spread over ``buckets`` salts by a
-deterministic hash, and only those keys' rows of the small side are
-replicated once per salt. Other keys join as usual. Nothing is dropped or
-sampled, so the result equals the plain join.
-"""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_HOT_ROWS = 200_000
-DEFAULT_BUCKETS = 32
-
-
-def hot_key_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                 spread_by=None, hot_rows: int = DEFAULT_HOT_ROWS,
-                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """``big.join(small, key, how)`` with hot keys of ``big`` salted.
-
-    ``small`` must hold at most one row per ``key``. ``spread_by`` names the
-    columns of ``big`` hashed to pick a salt (default: all of ``big``'s columns).
-    ``how`` is ``inner`` or ``left``.
-    """
-    if how not in ("inner", "left"):
-        raise ValueError("hot_key_join supports inner and left joins")
-    hot = (big.where(F.col(key).isNotNull()).groupBy(key).count()
-           .where(F.col("count") >= hot_rows)
-           .select(key, F.lit(True).alias("_hot")))
-    # ``hot`` holds at most rows(big) / hot_rows keys, so broadcasting it is bounded.
-    spread = spread_by or big.columns
-    b = (big.join(F.broadcast(hot), key, "left")
-         .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*spread), F.lit(buckets)))
-                     .otherwise(F.lit(0)).cast("int"))
-         .drop("_hot"))
-    s = (small.join(F.broadcast(hot), key, "left")
-         .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
-                                        .otherwise(F.array(F.lit(0)))))
-         .drop("_hot"))
-    return b.join(s, [key, "_salt"], how).drop("_salt")
-
 
 def split_join(big: DataFrame, small: DataFrame, keys, how: str = "inner") -> DataFrame:
     """``big.join(small, keys, how)`` in a form whose hot keys Spark can split at run time.
@@ -52,7 +13,8 @@ def split_join(big: DataFrame, small: DataFrame, keys, how: str = "inner") -> Da
     are shuffled for the join itself. ``small`` often comes out of a
     ``groupBy`` on the same keys and would skip that shuffle, so both sides are
     joined on a one-to-one rewriting of the keys (integers or text). ``small``
-    must hold at most one row per key; its other columns must not clash.
+    must hold at most one row per key; its other columns must not clash. Rows of
+    ``big`` with a NULL key, which a left join keeps, are split like any others.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
 

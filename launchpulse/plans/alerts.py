@@ -146,7 +146,8 @@ def silent_alerts(due: DataFrame, links: DataFrame, stakeholders: DataFrame,
     """Due products that get no message, with the first reason that applies."""
     linked = (links.where(F.col("al_company_id").isNotNull())
               .select(F.col("product_id").alias("id"), F.lit(True).alias("_linked")).distinct())
-    reached = (usable_recipients(links, stakeholders)
+    people = stakeholders.where(F.col("twitter_handle") != "").select("al_company_id")
+    reached = (links.join(people, "al_company_id", "left_semi")
                .select(F.col("product_id").alias("id"), F.lit(True).alias("_reached")).distinct())
     shorts = (short_links.where(F.col("short_url").isNotNull())
               .select("redirect_url", F.lit(True).alias("_short")).distinct())

@@ -4,10 +4,9 @@ Reports such as match rates or stakeholder reach need the tables the jobs
 produce from the landed data. :class:`Derived` runs the jobs through
 :class:`launchpulse.plans.run.AlertRun` and reads their committed tables, so
 every report starts from Parquet files instead of re-deriving the whole job
-chain in one plan. Within one application, reports on the same landed folder
+chain in one plan. Within one application, reports on the same landed files
 and parameters share one run folder: a step already committed there is read,
-not recomputed. Pass ``fresh=True`` to start a new run, for example after new
-responses have landed.
+not recomputed. Files that land later start a new run; so does ``fresh=True``.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from launchpulse.config import DEFAULT_AS_OF, DEFAULT_RULES, AlertRules
 from launchpulse.plans import alerts, ingest, matching
@@ -26,8 +26,15 @@ from launchpulse.session import checkpoint_root, new_run_dir
 from launchpulse.sources.landed import LandedTables
 
 
+def landed_files(spark: SparkSession, base: str) -> tuple:
+    """A fingerprint of the landed files: it changes when one is added, replaced or removed."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+             .load(base).select("path", "modificationTime", "length"))
+    return tuple(files.agg(F.count("path"), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first())
+
+
 def shared_run_dir(spark: SparkSession, base: str, as_of: datetime, rules: AlertRules) -> str:
-    key = hashlib.sha1(repr((os.path.abspath(base), as_of.isoformat(), rules)).encode()).hexdigest()[:16]
+    key = hashlib.sha1(repr((base, landed_files(spark, base), as_of.isoformat(), rules)).encode()).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), "runs", f"reports-{key}")
 
 

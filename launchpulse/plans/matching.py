@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from launchpulse.config import DEFAULT_RULES, AlertRules
 from launchpulse.functions.urls import company_domain, has_scheme, is_valid_slug, product_domain, profile_slug
 from launchpulse.operators.keyed import pending, upsert
-from launchpulse.operators.skew import hot_key_join
+from launchpulse.operators.skew import split_join
 from launchpulse.plans.state import StateDir
 from launchpulse.sources.landed import company_docs, entity_refs, search_items
 
@@ -102,8 +102,8 @@ def product_stages(products: DataFrame, search_results: DataFrame, slug_lookups:
     """
     origins = products.where(F.col("product_url").isNotNull()).select("product_url").distinct()
     decisions = origin_decisions(origins, search_results, slug_lookups, startups, rules)
-    joined = hot_key_join(products.select("id", "product_url", "url_attempted"), decisions,
-                          "product_url", "left", spread_by=["id"])
+    joined = split_join(products.select("id", "product_url", "url_attempted"), decisions,
+                          "product_url", "left")
     stage = (F.when(~F.col("url_attempted"), "url_pending")
              .when(F.col("product_url").isNull(), "no_url")
              .otherwise(F.col("stage")))
@@ -168,5 +168,5 @@ def first_link_misses_recoverable(stages: DataFrame, search_results: DataFrame,
             .agg(F.min_by(F.struct("rank", "entity_id"), "rank").alias("b"))
             .select(F.col("query").alias("product_url"), F.col("b.rank").alias("rank"),
                     F.col("b.entity_id").alias("al_company_id")))
-    return hot_key_join(missed.select("product_id", "product_url"), best, "product_url",
-                        "inner", spread_by=["product_id"]).select("product_id", "rank", "al_company_id")
+    return split_join(missed.select("product_id", "product_url"), best, "product_url",
+                        "inner").select("product_id", "rank", "al_company_id")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from launchpulse import schemas as S
 from launchpulse.operators.sequence import prefix_max_before
-from launchpulse.sources.landed import poll_posts
+from launchpulse.sources.landed import ends_whole, poll_posts
 
 _BLANK_RE = r"^\s*$"
 
@@ -49,7 +49,7 @@ def _classified_rows(polls: DataFrame) -> DataFrame:
     n_bad = F.size(F.filter(posts, lambda p: p.isNull() | p["id"].isNull()))
     reason = (F.when(body.isNull(), "null_body")
               .when(body.rlike(_BLANK_RE), "empty")
-              .when(F.try_parse_json(body).isNull(), "malformed")
+              .when(~ends_whole(body) | F.get_json_object(body, "$").isNull(), "malformed")
               .when(posts.isNull() | (F.size(posts) == 0), "no_posts")
               .when(n_bad > 0, "post_without_id"))
     return polls.select(

@@ -146,7 +146,7 @@ class AlertRun:
 
     def starting_ledger(self) -> DataFrame:
         prev = self._prev("notify")
-        if prev is not None:
+        if prev is not None and prev.has("done"):
             return prev.read("notifications")
         if self._ledger is not None:
             return self._ledger

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from launchpulse.config import DEFAULT_RULES, AlertRules
 from launchpulse.functions.handles import normalize_handle
 from launchpulse.operators.keyed import pending, upsert
-from launchpulse.operators.skew import hot_key_join
+from launchpulse.operators.skew import split_join
 from launchpulse.plans.state import StateDir
 from launchpulse.sources.landed import company_roles, profile_docs
 
@@ -57,8 +57,7 @@ def stakeholder_rows(companies: DataFrame, startup_roles: DataFrame, profiles: D
     """
     roles = kept_roles(startup_roles, rules).join(
         companies, F.col("startup_id") == F.col("al_company_id"), "left_semi")
-    with_profile = hot_key_join(roles, usable_profiles(profiles, rules), "user_id", "inner",
-                                spread_by=["startup_id", "role_pos"])
+    with_profile = split_join(roles, usable_profiles(profiles, rules), "user_id", "inner")
     row = F.struct("user_id", "data", "twitter_handle")
     if key == "person":
         grouped = with_profile.groupBy("startup_id", "user_id").agg(
@@ -93,6 +92,8 @@ def fetch_stakeholders(state: StakeholderState, links: DataFrame, startup_roles:
                        key: str = "person", mark_attempted: bool = True) -> StakeholderState:
     """Fetch the stakeholders of every linked company not yet in the ledger.
 
+    A company enters the ledger once its roles and the profiles of all kept people
+    have landed, so people whose profile comes late are picked up by a later run.
     With ``mark_attempted=False`` the ledger is neither read nor written, so
     every company is fetched on every run.
     """
@@ -104,7 +105,9 @@ def fetch_stakeholders(state: StakeholderState, links: DataFrame, startup_roles:
     stakeholders = upsert(state.stakeholders, batch, keys)
     if not mark_attempted:
         return StakeholderState(stakeholders, state.ledger)
+    waiting = kept_roles(startup_roles, rules).join(profiles.select("user_id"), "user_id", "left_anti")
     tried = (queue.join(startup_roles.select("startup_id"),
                         F.col("al_company_id") == F.col("startup_id"), "left_semi")
+             .join(waiting, F.col("al_company_id") == F.col("startup_id"), "left_anti")
              .select(F.col("al_company_id").alias("id")))
     return StakeholderState(stakeholders, state.ledger.unionByName(tried))

@@ -294,32 +294,32 @@ def key_violations(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---- streams -----------------------------------------------------------------------
-_POLLS_FILE = "post_polls.parquet"
+def _polls_path(base: str) -> str:
+    """The poll table as a pattern, by which a stream reads a file as well as a folder of files."""
+    return os.path.join(base, "post_polls.parque[t]")
 
 
 def stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Ingest the landed polls as a stream; the product state after the last micro-batch."""
     run = new_run_dir(spark, "stream-ingest")
-    state = run_ingest_stream(spark, base, LandedTables(spark, base).redirects,
-                              os.path.join(run, "state"), os.path.join(run, "checkpoint"),
-                              file_glob=_POLLS_FILE)
+    state = run_ingest_stream(spark, _polls_path(base), LandedTables(spark, base).redirects,
+                              os.path.join(run, "state"), os.path.join(run, "checkpoint"))
     return ingest.product_report(state)
 
 
 def stream_milestones(spark: SparkSession, base: str) -> DataFrame:
     """Alerts fired by the stateful alert stream over the landed polls."""
     run = new_run_dir(spark, "stream-alerts")
-    fired = run_milestone_stream(spark, base, LandedTables(spark, base).notifications,
-                                 os.path.join(run, "alerts"), os.path.join(run, "checkpoint"),
-                                 file_glob=_POLLS_FILE)
+    fired = run_milestone_stream(spark, _polls_path(base), LandedTables(spark, base).notifications,
+                                 os.path.join(run, "alerts"), os.path.join(run, "checkpoint"))
     return fired.select("product_id", "poll_seq", "tier", "votes_count")
 
 
 def stream_hourly_votes(spark: SparkSession, base: str) -> DataFrame:
     """Hourly vote windows of the poll stream, with a 24-hour lateness bound."""
     run = new_run_dir(spark, "stream-hourly")
-    return run_hourly_stream(spark, base, os.path.join(run, "windows"),
-                             os.path.join(run, "checkpoint"), file_glob=_POLLS_FILE)
+    return run_hourly_stream(spark, _polls_path(base), os.path.join(run, "windows"),
+                             os.path.join(run, "checkpoint"))
 
 
 def milestone_forecast(spark: SparkSession, base: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchpulse import schemas as S
@@ -35,20 +35,26 @@ class LandedTables:
         raise AttributeError(name)
 
 
+def ends_whole(body: Column) -> Column:
+    """False for text that is cut off or goes on after the closing brace."""
+    return F.endswith(F.rtrim(body, F.lit(" \t\r\n")), F.lit("}"))
+
+
 def poll_posts(polls: DataFrame) -> DataFrame:
-    """One row per post element of every parseable poll body.
+    """One row per post of every parseable poll body.
 
     Null, empty, malformed and post-less bodies give no rows, and posts with a
-    NULL id are dropped. ``pos`` is the element's position in its poll, so that
+    NULL id are dropped. Of a post listed twice in a poll the first listing counts; of
+    a JSON key given twice, the last value. ``pos`` is the element's position in its poll, so that
     "first in the poll" is well defined. Repeated copies of a poll row are not
     removed here: callers either aggregate with an order on ``(poll_seq, pos)``,
     where copies are harmless, or use :func:`launchpulse.plans.observations.observations`.
     """
-    parsed = polls.select(
-        "poll_seq", "day", "polled_at",
-        F.posexplode(F.from_json("body", S.POLL_BODY)["posts"]).alias("pos", "post"),
-    )
-    return parsed.where(F.col("post.id").isNotNull()).select(
+    bodies = polls.where(ends_whole(F.col("body"))).select(
+        "poll_seq", "day", "polled_at", F.from_json("body", S.POLL_BODY)["posts"].alias("posts"))
+    parsed = bodies.select("poll_seq", "day", "polled_at", F.col("posts")["id"].alias("ids"),
+                           F.posexplode("posts").alias("pos", "post"))
+    return parsed.where(F.array_position("ids", F.col("post.id")) == F.col("pos") + 1).select(
         "poll_seq", "day", "polled_at", F.col("pos").cast("bigint").alias("pos"),
         F.col("post.id").alias("id"), "post.name", "post.tagline",
         F.col("post.created_at").alias("created_at_text"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from launchpulse.operators.graph import connected_components, link_components
 from launchpulse.operators.sequence import global_positions, prefix_max_before
 from launchpulse.operators.sketches import heavy_hitters
-from launchpulse.operators.skew import hot_key_join
+from launchpulse.operators.skew import split_join
 
 
 def test_global_positions_match_row_number(spark):
@@ -32,13 +32,12 @@ def test_prefix_max_before_matches_loop(spark):
         assert got[(g, o)] == (max(earlier) if earlier else None)
 
 
-def test_hot_key_join_equals_plain_join(spark):
-    big = spark.createDataFrame([(i, "hot" if i % 3 else f"k{i % 7}") for i in range(3000)], "id bigint, k string")
+def test_split_join_equals_plain_join(spark):
+    big = spark.createDataFrame([(i, None if i % 5 == 0 else "hot" if i % 3 else f"k{i % 7}") for i in range(3000)], "id bigint, k string")
     small = spark.createDataFrame([("hot", 1), ("k1", 2), ("k3", 3)], "k string, v bigint")
     for how in ("inner", "left"):
         plain = sorted(tuple(r) for r in big.join(small, "k", how).select("id", "k", "v").collect())
-        salted = sorted(tuple(r) for r in hot_key_join(big, small, "k", how, spread_by=["id"], hot_rows=100,
-                                                       buckets=8).select("id", "k", "v").collect())
+        salted = sorted(tuple(r) for r in split_join(big, small, "k", how).select("id", "k", "v").collect())
         assert plain == salted
 
 
