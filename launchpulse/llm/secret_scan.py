@@ -30,7 +30,9 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+
 DIGEST = re.compile(r"(?ai:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})")
 UUID = re.compile(r"(?ai:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})")
 #: Words, numbers or short codes joined by a separator, as in names of files, flags and paths.
-IDENTIFIER = re.compile(r"/?(?:[A-Za-z]?[a-z]*|[A-Z]*|[0-9]{1,8})(?:[/_=-](?:[A-Za-z]?[a-z]*|[A-Z]*|[0-9]{1,8}))*")
+#: Each part matches in one way only, so that long rows of separators take linear time.
+PART = r"(?:[A-Za-z][a-z]*|[A-Z]{2,}|[0-9]{1,8})?"
+IDENTIFIER = re.compile(rf"{PART}(?:[/_=-]{PART})*")
 CHARS_PER_TOKEN = 2.0
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
