@@ -20,22 +20,22 @@ DEFAULT_KEPT_ROLES = ("founder", "advisor", "board_member", "past_investor")
 # Every template starts with the recipient's handle so the message addresses them.
 DEFAULT_TEMPLATES = {
     50: (
-        "@{handle} {name} has passed 50 votes on launch day - take a look: {url}",
-        "@{handle} early traction: {name} is over 50 votes already. {url}",
-        "@{handle} {name} just cleared its first 50 votes! {url}",
-        "@{handle} momentum alert - {name} crossed 50 votes today: {url}",
+        "@{handle} {name} is picking up {url}",
+        "@{handle} Good start for {name} {url}",
+        "@{handle} {name} passed 50 votes {url}",
+        "@{handle} See {url} about {name}",
     ),
     100: (
-        "@{handle} {name} is now above 100 votes - nice run! {url}",
-        "@{handle} triple digits: {name} passed 100 votes. {url}",
-        "@{handle} {name} keeps climbing and is past 100 votes: {url}",
-        "@{handle} milestone reached - {name} has more than 100 votes. {url}",
+        "@{handle} {name} is climbing {url}",
+        "@{handle} Well done {name} {url}",
+        "@{handle} {name} passed 100 votes {url}",
+        "@{handle} {url} shows {name} rising",
     ),
     200: (
-        "@{handle} {name} has broken 200 votes - a standout launch! {url}",
-        "@{handle} big day: {name} is past 200 votes. {url}",
-        "@{handle} {name} just went over 200 votes, congratulations! {url}",
-        "@{handle} top of the board? {name} crossed 200 votes: {url}",
+        "@{handle} {name} is soaring {url}",
+        "@{handle} Great day for {name} {url}",
+        "@{handle} {name} passed 200 votes {url}",
+        "@{handle} {url} puts {name} ahead",
     ),
 }
 

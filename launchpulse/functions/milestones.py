@@ -17,14 +17,14 @@ def milestone_tier(votes: Column, thresholds) -> Column:
     return expr
 
 
-def template_index(product_id: Column, tier: Column, handle: Column, n: int) -> Column:
+def template_index(product_id: Column, tier: Column, handle: Column, n: Column | int) -> Column:
     """Deterministic choice among ``n`` templates from (product, tier, handle).
 
     The first 8 hex digits of an MD5 of ``product_id:tier:handle`` modulo ``n``:
     stable on retries and repartitioning, and reproducible in SQL engines.
     """
     digest = F.md5(F.concat_ws(":", product_id.cast("string"), tier.cast("string"), handle))
-    return F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint"), F.lit(n))
+    return F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint"), n if isinstance(n, Column) else F.lit(n))
 
 
 def _render(template: str, values: dict) -> Column:

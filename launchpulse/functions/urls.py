@@ -37,6 +37,14 @@ def url_origin(url: Column) -> Column:
                   F.lower(F.concat(scheme, F.lit("://"), host)))
 
 
+def site_host(url: Column) -> Column:
+    """Lower-cased host of a URL whose scheme may be missing, without one leading ``www.``; NULL without a dot."""
+    trimmed = F.regexp_replace(url, r"^\s+|\s+$", "")
+    host = F.regexp_extract(trimmed, r"^(?:[A-Za-z][A-Za-z0-9+.\-]*://)?(?:[^/?#]*@)?([^/?#:@]+)", 1)
+    host = F.regexp_replace(F.lower(host), r"^www\.", "")
+    return F.when(F.contains(host, F.lit(".")), host)
+
+
 def product_domain(product_url: Column) -> Column:
     """A product origin without a leading ``http://``/``https://`` and one leading ``www.``."""
     return F.regexp_replace(product_url, r"^(https?://)?(www\.)?", "")

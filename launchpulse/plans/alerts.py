@@ -123,7 +123,7 @@ def outbox_messages(due: DataFrame, links: DataFrame, stakeholders: DataFrame,
     rec = usable_recipients(due_links, stakeholders)
     rows = (due.join(shorts, "redirect_url")
             .join(rec, due["id"] == rec["product_id"]))
-    n = len(next(iter(rules.templates.values())))
+    n = F.coalesce(*[F.when(F.col("tier") == t, len(choices)) for t, choices in rules.templates.items()])
     idx = template_index(F.col("product_id"), F.col("tier"), F.col("handle"), n)
     msg = render_message(rules.templates, F.col("tier"), idx, F.col("handle"),
                          F.col("name"), F.col("short_url"))

@@ -89,6 +89,15 @@ def product_report(state: IngestState) -> DataFrame:
             .select(*PRODUCT_COLUMNS))
 
 
+def ingest_changes(before: IngestState, after: IngestState) -> DataFrame:
+    """Products that ``after`` adds to ``before`` (``is_new``) or whose counts, origin or URL attempt differ."""
+    values = ["votes_count", "comments_count", "product_url", "url_attempted"]
+    old = product_report(before).select("id", F.struct(*values).alias("_old"))
+    now = product_report(after).select("id", *values).join(old, "id", "left")
+    return (now.where(F.col("_old").isNull() | ~F.struct(*values).eqNullSafe(F.col("_old")))
+            .select("id", F.col("_old").isNull().alias("is_new"), *values))
+
+
 def ingest_all(spark: SparkSession, polls: DataFrame, redirects: DataFrame) -> IngestState:
     """Ingest every landed poll into empty state, without writing anything."""
     empty = IngestState(spark.createDataFrame([], S.PRODUCTS),

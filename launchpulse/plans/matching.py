@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchpulse.config import DEFAULT_RULES, AlertRules
-from launchpulse.functions.urls import company_domain, has_scheme, is_valid_slug, product_domain, profile_slug
+from launchpulse.functions.urls import company_domain, has_scheme, is_valid_slug, product_domain, profile_slug, site_host
 from launchpulse.operators.keyed import pending, upsert
 from launchpulse.operators.skew import split_join
 from launchpulse.plans.state import StateDir
@@ -170,3 +170,27 @@ def first_link_misses_recoverable(stages: DataFrame, search_results: DataFrame,
                     F.col("b.entity_id").alias("al_company_id")))
     return split_join(missed.select("product_id", "product_url"), best, "product_url",
                         "inner").select("product_id", "rank", "al_company_id")
+
+
+def site_match_suggestions(products: DataFrame, links: DataFrame, startups: DataFrame) -> DataFrame:
+    """Landed companies on the site of a launch without a company, or on a site above or below it.
+
+    ``relation`` is ``same``, ``launch_below`` (the launch's host is a sub-domain of the
+    company's) or ``company_below``. Each distinct host is looked up once, under
+    its own name and those of the sites above it.
+    """
+    matched = links.where(F.col("al_company_id").isNotNull())
+    launches = (pending(products, matched, "id", "product_id")
+                .select(F.col("id").alias("product_id"), site_host(F.col("product_url")).alias("host")))
+    companies = (company_docs(startups).where(F.col("doc_id") != 0)
+                 .select("startup_id", site_host(F.col("company_url")).alias("site")))
+    labels = lambda host: F.split(host, r"\.")
+    above = lambda host: F.posexplode(F.transform(labels(host), lambda _, i: F.array_join(
+        F.slice(labels(host), i + 1, F.size(labels(host))), ".")))
+    hosts = launches.where(F.col("host").isNotNull()).select("host").distinct()
+    up = (hosts.select("host", above("host").alias("level", "site")).join(companies, "site")
+          .select("host", "startup_id", F.when(F.col("level") == 0, "same").otherwise("launch_below").alias("relation")))
+    down = (companies.where(F.col("site").isNotNull()).select("startup_id", above("site").alias("level", "host"))
+            .where(F.col("level") > 0).join(hosts, "host")
+            .select("host", "startup_id", F.lit("company_below").alias("relation")))
+    return launches.join(up.unionByName(down), "host").select("product_id", "startup_id", "relation")

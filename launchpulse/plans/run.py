@@ -2,10 +2,11 @@
 
 Each step reads the state the previous step committed and commits its own
 tables to ``<run>/<step>/``; the ingest step also sets aside polls that cannot
-be ingested in ``<run>/ingest/poll_quarantine`` and feeds only the rest; a small ``done`` table marks the step finished.
+be ingested in ``<run>/ingest/poll_quarantine``, feeds only the rest and notes in ``polls_read`` how
+far it read; a small ``done`` table marks the step finished.
 Restarting the same run skips finished steps and resumes from their
 committed state. A run can start from the state of an earlier run
-(``previous``), in which case already ingested products, linked products,
+(``previous``), in which case polls already read, ingested products, linked products,
 fetched companies and recorded alerts are skipped, so rerunning on the same
 input writes no new links, stakeholders, ledger rows or messages.
 
@@ -21,6 +22,7 @@ from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from launchpulse import schemas as S
@@ -36,6 +38,8 @@ _DONE = T.StructType([T.StructField("step", T.StringType())])
 QUARANTINE = T.StructType([T.StructField("poll_seq", T.LongType()), T.StructField("day", T.DateType()),
                            T.StructField("reason", T.StringType()), T.StructField("n_bad", T.LongType())])
 
+POLLS_READ = T.StructType([T.StructField("last_seq", T.LongType())])
+
 
 def _checkpoint(df: DataFrame) -> DataFrame:
     """Persist an intermediate result several tables of a step are written from.
@@ -104,14 +108,29 @@ class AlertRun:
             return up.run_ingest()
         out = self.step("ingest")
         if not self.done("ingest"):
-            start = ingest.IngestState.read(self._start("ingest"))
-            clean, quarantine = split_polls(self.landed.post_polls)
+            before = self._start("ingest")
+            start = ingest.IngestState.read(before)
+            clean, quarantine = split_polls(self.new_polls(before, out))
             out.write("poll_quarantine", quarantine, QUARANTINE)
             ingest.ingest(start, clean, self.landed.redirects,
                           materialize=_checkpoint).write(out)
             self._finish("ingest")
         return ingest.IngestState.read(out)
 
+    def new_polls(self, before: StateDir, out: StateDir) -> DataFrame:
+        """Polls landed since a finished ingest in ``before``, up to the last one there is now.
+
+        ``poll_seq`` is the order of landing, so polls taken earlier but landed late are new.
+        """
+        polls = self.landed.post_polls
+        read = before.read("polls_read", POLLS_READ).first() if before.has("done") else None
+        after = read.last_seq if read else None
+        last = polls.agg(F.max("poll_seq")).first()[0]
+        last = max((x for x in (after, last) if x is not None), default=None)
+        out.write("polls_read", self.spark.createDataFrame([(last,)], POLLS_READ), POLLS_READ)
+        polls = polls.where(F.col("poll_seq") <= F.lit(last).cast("bigint"))
+        return polls if after is None else polls.where(F.col("poll_seq") > after)
+
     def products(self) -> DataFrame:
         return ingest.product_report(self.run_ingest())
 

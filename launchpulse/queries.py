@@ -58,6 +58,11 @@ def notify_job(spark: SparkSession, base: str) -> DataFrame:
     return _run(spark, base, "notify", ("notify",)).run_notify()
 
 
+def notify_outbox_messages(spark: SparkSession, base: str) -> DataFrame:
+    """The text that each stakeholder receives from the notify job."""
+    return Derived(spark, base).outbox.select("product_id", "user_id", "tier", "handle", "message")
+
+
 def launch_alert_run(spark: SparkSession, base: str) -> DataFrame:
     """One scheduled run of all four jobs from empty state and the landed ledger."""
     return _run(spark, base, "run").run_all()
@@ -156,6 +161,12 @@ def recoverable_matches(spark: SparkSession, base: str) -> DataFrame:
                                                   t.startups, d.rules)
 
 
+def site_match_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """Companies on the same or a related site for launches that matching left without one."""
+    d = Derived(spark, base)
+    return matching.site_match_suggestions(d.products, d.links, d.landed.startups)
+
+
 def company_launch_summary(spark: SparkSession, base: str) -> DataFrame:
     d = Derived(spark, base)
     return audits.company_launch_summary(d.products, d.links, d.rules)
@@ -189,6 +200,11 @@ def shared_people_components(spark: SparkSession, base: str) -> DataFrame:
     return people.shared_people_components(LandedTables(spark, base).startup_roles)
 
 
+def investor_overlap_bounded(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of companies that share at least two founders, advisors, board members or past investors."""
+    return people.investor_overlap(LandedTables(spark, base).startup_roles)
+
+
 # ---- feed health -------------------------------------------------------------
 def duplicate_polls(spark: SparkSession, base: str) -> DataFrame:
     return polls.duplicate_polls(LandedTables(spark, base).post_polls)
