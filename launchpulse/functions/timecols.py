@@ -30,6 +30,12 @@ def local_hour(ts: Column, tz: str) -> Column:
     return F.floor(F.pmod(_wall_seconds(ts, tz), F.lit(86400)) / 3600).cast("int")
 
 
+def is_after_local_midnight(ts: Column, now: Column, tz: str) -> Column:
+    """Whether ``ts`` lies strictly after the midnight that began the local day of ``now``."""
+    midnight = F.floor(_wall_seconds(now, tz) / 86400) * 86_400_000_000
+    return F.unix_micros(F.from_utc_timestamp(ts, tz)) > midnight
+
+
 def parse_instant(text: Column) -> Column:
     """ISO-8601 text with an explicit offset or ``Z`` as an instant; NULL otherwise."""
     return F.when(text.rlike(_OFFSET_RE), text.try_cast("timestamp"))

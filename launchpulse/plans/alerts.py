@@ -168,11 +168,13 @@ _CAND = T.StructType([
 
 
 def first_tier_polls(polls: DataFrame, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
-    """Per product, the first listing at each tier: ``(product_id, cands)``.
+    """Per product, the first listing at each tier, as :func:`first_tiers` gives it."""
+    return first_tiers(poll_posts(polls), rules)
 
-    ``cands`` is an array of at most one struct per threshold, sorted by poll.
-    """
-    posts = poll_posts(polls).withColumn("tier", milestone_tier(F.col("votes_count"), rules.thresholds))
+
+def first_tiers(posts: DataFrame, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
+    """``(product_id, cands)``: an array of at most one struct per threshold, sorted by poll."""
+    posts = posts.withColumn("tier", milestone_tier(F.col("votes_count"), rules.thresholds))
     posts = posts.where(F.col("tier").isNotNull())
     key = F.struct("poll_seq", "pos")
     cand = F.struct("poll_seq", "tier", "votes_count", "polled_at")

@@ -24,6 +24,7 @@ from launchpulse.sources.landed import LandedTables
 from launchpulse.sources.signup_log import append_signups, log_entries, read_signup_log
 from launchpulse.streaming.hourly_stream import run_hourly_stream
 from launchpulse.streaming.ingest_stream import run_ingest_stream
+from launchpulse.streaming.live_alerts import run_live_alerts
 from launchpulse.streaming.milestones_stream import run_milestone_stream
 
 
@@ -331,6 +332,13 @@ def stream_milestones(spark: SparkSession, base: str) -> DataFrame:
     return fired.select("product_id", "poll_seq", "tier", "votes_count")
 
 
+def stream_alert_outbox(spark: SparkSession, base: str) -> DataFrame:
+    """Messages about today's launches, sent as polls land; each alert enters the run's notification ledger."""
+    d, run = Derived(spark, base), new_run_dir(spark, "live-alerts")
+    return run_live_alerts(spark, _polls_path(base), d.landed.notifications, d.links, d.stakeholders, d.landed.short_links,
+                           os.path.join(run, "state"), os.path.join(run, "checkpoint"))
+
+
 def stream_hourly_votes(spark: SparkSession, base: str) -> DataFrame:
     """Hourly vote windows of the poll stream, with a 24-hour lateness bound."""
     run = new_run_dir(spark, "stream-hourly")
