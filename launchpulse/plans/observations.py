@@ -17,9 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from launchpulse.functions.timecols import local_date, parse_instant
+from launchpulse.functions.timecols import parse_instant
 from launchpulse.sources.landed import poll_posts
 
+
 def by_product():
     """Observations of one product in landing order."""
     return Window.partitionBy("product_id").orderBy("poll_seq", "pos")
@@ -63,9 +64,3 @@ def product_facts(polls: DataFrame) -> DataFrame:
         "l.votes_count", "l.comments_count",
         F.col("l.poll_seq").alias("last_seq"), F.col("l.pos").alias("last_pos"),
     )
-
-
-def launches(polls: DataFrame, tz: str) -> DataFrame:
-    """Product facts with the local launch day and hunter id, for launch reports."""
-    facts = product_facts(polls)
-    return facts.withColumn("launch_day", local_date(F.col("created_at"), tz))

@@ -48,7 +48,3 @@ class StateDir:
         schema = schema or S.STATE[name]
         df.select(*schema.fieldNames()).write.mode("overwrite").parquet(self.table_path(name))
         return self.spark.read.schema(schema).parquet(self.table_path(name))
-
-
-def empty_state(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], S.STATE[name])

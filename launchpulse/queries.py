@@ -3,8 +3,8 @@
 Each function takes ``(spark, base)``: a session and the folder that holds the
 landed tables (``post_polls.parquet``, ``redirects.parquet``, ...), and returns
 a DataFrame. The four jobs and the scheduled run commit their state under the
-session's checkpoint folder and return what they committed; the reports build
-the jobs' results in memory and write nothing.
+session's checkpoint folder and return what they committed; reports on the jobs'
+results read what the jobs committed, and run them first where that is missing.
 """
 
 from __future__ import annotations

@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from launchpulse import schemas as S
-from launchpulse.plans.ingest import IngestState, ingest, product_report
+from launchpulse.plans.ingest import IngestState, ingest
 from launchpulse.plans.state import StateDir
 from launchpulse.streaming.source import poll_stream
 
@@ -79,7 +79,3 @@ def run_ingest_stream(spark: SparkSession, folder: str, redirects: DataFrame, st
                            spark.createDataFrame([], S.PRODUCT_COUNTS),
                            spark.createDataFrame([], S.ID_LEDGER))
     return IngestState.read(final)
-
-
-def stream_products(state: IngestState) -> DataFrame:
-    return product_report(state)
