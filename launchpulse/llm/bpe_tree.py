@@ -21,7 +21,8 @@ from launchpulse.llm.text import text_udf
 from launchpulse.llm.tokens import Vocabulary, vocabulary
 
 LEAF_CHARS = 4096
-CUT = re.compile(r"(?<=\S)(?=\s)")
+#: Python counts \x1c to \x1f as white space, the split pattern does not.
+CUT = re.compile(r"(?<=\S)(?=[^\S\x1c-\x1f])")
 
 
 def encode_tree(text: str, words: Vocabulary, leaf: int = LEAF_CHARS) -> bytes:

@@ -15,7 +15,8 @@ import tiktoken
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LONG_SPACE = re.compile(r"\s{50000,}")
+#: White space as the pattern has it; Python's \s also takes \x1c to \x1f.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{50000,}")
 
 
 class Vocabulary:
