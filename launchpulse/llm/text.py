@@ -25,20 +25,17 @@ def ascii_lower(text: Column) -> Column:
     return F.when(text.rlike(OTHER_CAPITALS), F.translate(text, UPPER, UPPER.lower())).otherwise(F.lower(text))
 
 
-ROWS_AT_ONCE = "spark.sql.execution.arrow.maxRecordsPerBatch"
-TEXTS_AT_ONCE = 1000
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+TEXT_BYTES_AT_ONCE = 2 * 1024 * 1024
 
 
 def text_udf(returns: str) -> Callable:
     """An Arrow UDF over whole texts.
 
-    Spark's default of 10,000 rows at once takes hundreds of MB for long texts, in
-    the executor and in its Python workers. The session's setting is lowered to
-    TEXTS_AT_ONCE if it is higher or unlimited.
+    Spark's default of 64 MB at once takes several times as much in the executor and
+    in its Python workers. The session's setting becomes TEXT_BYTES_AT_ONCE; a longer text comes alone.
     """
-    conf = SparkSession.active().conf
-    if not 0 < int(conf.get(ROWS_AT_ONCE)) <= TEXTS_AT_ONCE:
-        conf.set(ROWS_AT_ONCE, str(TEXTS_AT_ONCE))
+    SparkSession.active().conf.set(BATCH_BYTES, str(TEXT_BYTES_AT_ONCE))
     return F.arrow_udf(returns)
 
 
