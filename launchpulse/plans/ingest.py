@@ -68,8 +68,11 @@ def ingest(state: IngestState, polls: DataFrame, redirects: DataFrame,
     though three tables are written from it.
     """
     facts = product_facts(polls)
-    if materialize is not None:
-        facts = materialize(facts)
+    return ingest_facts(state, facts if materialize is None else materialize(facts), redirects)
+
+
+def ingest_facts(state: IngestState, facts: DataFrame, redirects: DataFrame) -> IngestState:
+    """Apply per-product summaries, as :func:`product_facts` gives them, to the state."""
     batch_products = facts.withColumn("product_url", F.lit(None).cast("string"))
     products = insert_if_absent(state.products, batch_products.select(*S.PRODUCTS.fieldNames()), "id")
     counts = keep_latest(state.counts, facts.select(*S.PRODUCT_COUNTS.fieldNames()), "id",
@@ -98,9 +101,12 @@ def ingest_changes(before: IngestState, after: IngestState) -> DataFrame:
             .select("id", F.col("_old").isNull().alias("is_new"), *values))
 
 
+def empty_state(spark: SparkSession) -> IngestState:
+    return IngestState(spark.createDataFrame([], S.PRODUCTS),
+                       spark.createDataFrame([], S.PRODUCT_COUNTS),
+                       spark.createDataFrame([], S.ID_LEDGER))
+
+
 def ingest_all(spark: SparkSession, polls: DataFrame, redirects: DataFrame) -> IngestState:
     """Ingest every landed poll into empty state, without writing anything."""
-    empty = IngestState(spark.createDataFrame([], S.PRODUCTS),
-                        spark.createDataFrame([], S.PRODUCT_COUNTS),
-                        spark.createDataFrame([], S.ID_LEDGER))
-    return ingest(empty, polls, redirects)
+    return ingest(empty_state(spark), polls, redirects)

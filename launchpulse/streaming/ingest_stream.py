@@ -1,11 +1,11 @@
-"""Continuous ingest: each micro-batch of landed polls is applied to the state.
-
-The state after micro-batch ``k`` is committed to ``<state>/batch=<k>``. A
-micro-batch reads the state of the last committed batch before it, so a
-retried batch recomputes the same result and overwrites only its own folder;
-nothing is applied twice. Counts keep the row of the largest
-``(poll_seq, -position)``, so a repeated poll landing in a later batch cannot
-roll them back, and the final state equals one batch ingest of all polls.
+"""Continuous ingest: each micro-batch of landed polls writes what it says about its products.
+
+Micro-batch ``k`` writes one row per product it lists to ``<state>/changes/batch_id=<k>``:
+the fields of the product's first listing in the batch and the counts of its last
+one. Its work grows with the batch, not with the products known so far, and a
+retried batch overwrites only its own folder. Reading the state merges the
+changes by landing order, so it equals one batch ingest of all polls however
+they were split.
 """
 
 from __future__ import annotations
@@ -13,69 +13,42 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from launchpulse import schemas as S
-from launchpulse.plans.ingest import IngestState, ingest
+from launchpulse.plans.ingest import IngestState, empty_state, ingest_facts
+from launchpulse.plans.observations import product_facts
 from launchpulse.plans.state import StateDir
+from launchpulse.session import stored
 from launchpulse.streaming.source import poll_stream
 
+FIRST = [f for f in S.PRODUCTS if f.name not in ("id", "product_url")]
+LAST = [f for f in S.PRODUCT_COUNTS if f.name != "id"]
+CHANGES = T.StructType([S.PRODUCTS["id"], *FIRST, *LAST])
 
-def _batch_dir(spark: SparkSession, state_root: str, batch_id: int) -> StateDir:
-    return StateDir(spark, os.path.join(state_root, f"batch={batch_id}"))
-
-
-def last_committed(spark: SparkSession, state_root: str, before: int | None = None) -> StateDir | None:
-    """The state of the last committed micro-batch (before ``before`` when given).
-
-    Micro-batch ids are consecutive from 0, so the last committed one is found
-    by galloping and bisection over the ids instead of a folder listing.
-    """
-    def ok(k: int) -> bool:
-        return _batch_dir(spark, state_root, k).has("done")
 
-    if before is not None:
-        for k in range(before - 1, -1, -1):
-            if ok(k):
-                return _batch_dir(spark, state_root, k)
-        return None
-    if not ok(0):
-        return None
-    lo, hi = 0, 1
-    while ok(hi):
-        lo, hi = hi, hi * 2
-    while hi - lo > 1:
-        mid = (lo + hi) // 2
-        lo, hi = (mid, hi) if ok(mid) else (lo, mid)
-    return _batch_dir(spark, state_root, lo)
+def merged_changes(changes: DataFrame) -> DataFrame:
+    """One row per product from the changes of all micro-batches."""
+    landed = lambda seq, pos: F.struct(F.col(seq), pos.alias("pos"))
+    return changes.groupBy("id").agg(
+        F.min_by(F.struct(*[f.name for f in FIRST]), landed("first_seq", F.col("first_pos"))).alias("f"),
+        F.max_by(F.struct(*[f.name for f in LAST]), landed("last_seq", -F.col("last_pos"))).alias("l"),
+    ).select("id", "f.*", "l.*")
 
 
 def run_ingest_stream(spark: SparkSession, folder: str, redirects: DataFrame, state_root: str,
                       checkpoint: str, file_glob: str | None = None,
                       max_files_per_trigger: int | None = None) -> IngestState:
     """Ingest every poll landed so far, resuming from ``checkpoint``; returns the final state."""
-    from pyspark.sql import types as T
-    done_schema = T.StructType([T.StructField("batch", T.LongType())])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        prev = last_committed(spark_, state_root, batch_id)
-        if prev is None:
-            start = IngestState(spark_.createDataFrame([], S.PRODUCTS),
-                                spark_.createDataFrame([], S.PRODUCT_COUNTS),
-                                spark_.createDataFrame([], S.ID_LEDGER))
-        else:
-            start = IngestState.read(prev)
-        out = _batch_dir(spark_, state_root, batch_id)
-        ingest(start, batch, redirects).write(out)
-        out.write("done", spark_.createDataFrame([(batch_id,)], done_schema), done_schema)
+        StateDir(batch.sparkSession, state_root).write(
+            os.path.join("changes", f"batch_id={batch_id}"), product_facts(batch), CHANGES)
 
     query = (poll_stream(spark, folder, file_glob, max_files_per_trigger).writeStream
              .foreachBatch(apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    final = last_committed(spark, state_root)
-    if final is None:
-        return IngestState(spark.createDataFrame([], S.PRODUCTS),
-                           spark.createDataFrame([], S.PRODUCT_COUNTS),
-                           spark.createDataFrame([], S.ID_LEDGER))
-    return IngestState.read(final)
+    facts = stored(merged_changes(StateDir(spark, state_root).read("changes", CHANGES)), "products")
+    return ingest_facts(empty_state(spark), facts, redirects)

@@ -11,6 +11,7 @@ from launchpulse.sources.landed import LandedTables
 from launchpulse.streaming.hourly_stream import run_hourly_stream
 from launchpulse.streaming.ingest_stream import run_ingest_stream
 from launchpulse.streaming.milestones_stream import run_milestone_stream
+from tests.builders import T0, polls_df, post, table
 from tests.conftest import bag
 
 
@@ -67,6 +68,21 @@ def test_streams_equal_batch_with_restart(spark, root):
         alerts.replay(t.post_polls, t.notifications).select(*cols).collect())
 
 
+def test_polls_landing_out_of_order_end_like_one_ingest(spark):
+    work = tempfile.mkdtemp(prefix="lp-stream-", dir="/tmp")
+    redirects = table(spark, "redirects", [("https://launches.example/r/1", "https://acme.example/", T0)])
+    later = polls_df(spark, [(5, [post(1, 80, "New name"), post(2, 9)]), (6, "{}")])
+    earlier = polls_df(spark, [(2, [post(1, 60, "Old name")]), (5, [post(1, 80, "New name"), post(2, 9)])])
+    run = lambda: run_ingest_stream(spark, f"{work}/polls", redirects, f"{work}/state", f"{work}/ck")
+    for polls in (later, earlier):
+        polls.write.mode("append").parquet(f"{work}/polls")
+        state = run()
+    expected = ingest.ingest_all(spark, later.unionByName(earlier), redirects)
+    for got in (state, run()):  # a run without new polls changes nothing
+        assert bag(ingest.product_report(got).collect()) == bag(ingest.product_report(expected).collect())
+    assert {(r.name, r.votes_count) for r in ingest.product_report(state).collect()} == {("Old name", 80), ("App", 9)}
+
+
 def test_hourly_stream_equals_batch_rollup(spark, root):
     base = str(root / "sf0.001")
     work = tempfile.mkdtemp(prefix="lp-hourly-", dir="/tmp")
