@@ -14,8 +14,9 @@ from launchpulse.config import DEFAULT_RULES, AlertRules
 from launchpulse.functions.timecols import local_date
 from launchpulse.functions.urls import SCHEME_RE, company_domain, has_scheme
 from launchpulse.operators.keyed import pending
-from launchpulse.plans.matching import MISS_STAGES, PENDING_STAGES
-from launchpulse.sources.landed import company_docs, redirect_locations
+from launchpulse.plans.matching import origin_decisions
+from launchpulse.plans.stakeholders import kept_roles
+from launchpulse.sources.landed import LandedTables, company_docs, redirect_locations
 
 _BLANK_RE = r"^\s*$"
 
@@ -69,6 +70,31 @@ def pending_url_resolution(facts: DataFrame, redirects: DataFrame) -> DataFrame:
     return pending(facts.select("id", "redirect_url"), landed, "redirect_url").select("id")
 
 
+def fetch_queue(products: DataFrame, links: DataFrame, landed: LandedTables, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
+    """Every lookup the jobs wait for, once: ``kind``, ``key`` and the number of launches held up.
+
+    Launches are counted per site and per company before anything is looked up,
+    so a marketplace shared by many launches is one row in every join.
+    """
+    launches = F.sum("launches").alias("launches")
+    redirects = (products.where(~F.col("url_attempted") & F.col("redirect_url").isNotNull())
+                 .groupBy(F.lit("redirect").alias("kind"), F.col("redirect_url").alias("key"))
+                 .agg(F.count("id").alias("launches")))
+    sites = products.where(F.col("product_url").isNotNull()).groupBy("product_url").agg(F.count("id").alias("launches"))
+    decisions = origin_decisions(sites.select("product_url"), landed.search_results, landed.slug_lookups, landed.startups, rules)
+    lookups = (decisions.where(F.col("waits_for").isNotNull()).join(sites, "product_url")
+               .groupBy(F.regexp_replace("stage", "_pending$", "").alias("kind"), F.col("waits_for").alias("key")).agg(launches))
+
+    companies = (links.where(F.col("al_company_id").isNotNull()).groupBy(F.col("al_company_id").alias("startup_id"))
+                 .agg(F.count("product_id").alias("launches")))
+    roles = pending(companies, landed.startup_roles, "startup_id").select(
+        F.lit("roles").alias("kind"), F.col("startup_id").cast("string").alias("key"), "launches")
+    people = kept_roles(landed.startup_roles, rules).select("startup_id", "user_id").distinct().join(companies, "startup_id")
+    profiles = (pending(people, landed.profiles, "user_id")
+                .groupBy(F.lit("profile").alias("kind"), F.col("user_id").cast("string").alias("key")).agg(launches))
+    return redirects.unionByName(lookups).unionByName(roles).unionByName(profiles)
+
+
 def company_domain_index(startups: DataFrame) -> DataFrame:
     """Company documents grouped by normalised web domain."""
     docs = company_docs(startups)
@@ -110,6 +136,3 @@ def company_launch_summary(products: DataFrame, links: DataFrame,
         F.count_distinct("product_id").alias("products"),
         F.sum("votes_count").alias("total_votes"), *over,
         F.min("created_at").alias("first_launch"))
-
-
-__all__ = ["MISS_STAGES", "PENDING_STAGES"]

@@ -37,7 +37,7 @@ FIRST_LINK_MISSES = ("slug_not_found", "bad_company", "domain_mismatch")
 def profile_links(search_results: DataFrame, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
     """Every valid profile link of every search response: ``(query, rank, slug)``."""
     items = search_items(search_results)
-    links = items.select("query", F.posexplode("items").alias("rank", "item"))
+    links = items.select("query", F.posexplode_outer("items").alias("rank", "item"))
     slug = profile_slug(F.col("item.link"), rules.profile_prefix)
     return (links.select("query", F.col("rank").cast("int").alias("rank"), slug.alias("slug"))
             .where(is_valid_slug(F.col("slug"))))
@@ -74,7 +74,8 @@ def origin_decisions(origins: DataFrame, search_results: DataFrame, slug_lookups
     """Matching decision per distinct origin.
 
     ``origins`` has a ``product_url`` column with distinct, non-NULL values.
-    Returns ``(product_url, stage, al_company_id, data)``.
+    Returns ``(product_url, stage, al_company_id, data, waits_for)``; the last is the
+    key of the lookup that a pending decision waits for.
     """
     searched = search_items(search_results).select(
         F.col("query").alias("product_url"), "items", F.lit(True).alias("searched"))
@@ -91,6 +92,8 @@ def origin_decisions(origins: DataFrame, search_results: DataFrame, slug_lookups
         "product_url", stage.alias("stage"),
         F.when(stage == "matched", F.col("entity_id")).alias("al_company_id"),
         F.when(stage == "matched", F.col("data")).alias("data"),
+        F.when(stage == "search_pending", F.col("product_url")).when(stage == "slug_pending", F.col("slug"))
+        .when(stage == "company_pending", F.col("entity_id").cast("string")).alias("waits_for"),
     )
 
 

@@ -129,6 +129,12 @@ def pending_url_resolution(spark: SparkSession, base: str) -> DataFrame:
     return audits.pending_url_resolution(product_facts(t.post_polls), t.redirects)
 
 
+def fetch_queue(spark: SparkSession, base: str) -> DataFrame:
+    """All lookups that the jobs still wait for, with the launches each holds up."""
+    d = Derived(spark, base)
+    return audits.fetch_queue(d.products, d.links, d.landed, d.rules)
+
+
 def unresolved_urls(spark: SparkSession, base: str) -> DataFrame:
     d = Derived(spark, base)
     return audits.unresolved_urls(d.products, d.landed.redirects)
