@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchpulse.config import DEFAULT_RULES, AlertRules
-from launchpulse.functions.timecols import local_date, local_hour
-from launchpulse.plans.observations import product_facts
+from launchpulse.functions.timecols import local_date, local_hour, parse_instant
+from launchpulse.plans.observations import by_product
 from launchpulse.session import checkpoint_root
 from launchpulse.sources.landed import poll_posts
 
@@ -35,25 +35,25 @@ FEATURES = ["log_votes", "log_max_votes", "log_comments", "polls", "hours_seen",
 def early_features(polls: DataFrame, horizon_h: float = 2.0, target: int = 100,
                    rules: AlertRules = DEFAULT_RULES) -> DataFrame:
     """One row per product with early-window features, its label and launch day."""
-    facts = product_facts(polls).select(
-        F.col("id").alias("product_id"), "created_at", "maker_inside",
-        F.col("votes_count").alias("final_votes"))
-    posts = poll_posts(polls).select(F.col("id").alias("product_id"), "poll_seq", "pos",
-                                     "polled_at", "votes_count", "comments_count")
-    early = (posts.join(facts.select("product_id", "created_at"), "product_id")
-             .where(F.unix_micros("polled_at")
-                    <= F.unix_micros("created_at") + F.lit(int(horizon_h * 3_600_000_000))))
-    key = F.struct("polled_at", "poll_seq", (-F.col("pos")).alias("neg_pos"))
-    agg = early.groupBy("product_id").agg(
-        F.max_by(F.struct("votes_count", "comments_count", "polled_at"), key).alias("last"),
-        F.max("votes_count").alias("max_votes"),
-        F.count_distinct("poll_seq").alias("polls"))
+    posts = poll_posts(polls).select(F.col("id").alias("product_id"), "poll_seq", "pos", "polled_at", "votes_count",
+                                     "comments_count", "created_at_text", "maker_inside")
+    posts = posts.withColumn("first", F.first(F.struct("created_at_text", "maker_inside")).over(by_product()))
+    posts = posts.withColumn("created_at", parse_instant(F.col("first.created_at_text")))
+    early = F.unix_micros("polled_at") <= F.unix_micros("created_at") + F.lit(int(horizon_h * 3_600_000_000))
+    neg_pos = (-F.col("pos")).alias("neg_pos")
+    agg = posts.groupBy("product_id").agg(
+        F.first("created_at").alias("created_at"), F.first("first.maker_inside").alias("maker_inside"),
+        F.max_by("votes_count", F.struct("poll_seq", neg_pos)).alias("final_votes"),
+        F.max_by(F.struct("votes_count", "comments_count", "polled_at"),
+                 F.when(early, F.struct("polled_at", "poll_seq", neg_pos))).alias("last"),
+        F.max(F.when(early, F.col("votes_count"))).alias("max_votes"),
+        F.count_distinct(F.when(early, F.col("poll_seq"))).alias("polls")).where("polls > 0")
     hours = F.greatest(
         (F.unix_micros("last.polled_at") - F.unix_micros("created_at")) / F.lit(3_600_000_000),
         F.lit(0.05))
     hour = local_hour(F.col("created_at"), rules.local_tz).cast("double")
     votes = F.coalesce(F.col("last.votes_count"), F.col("max_votes"), F.lit(0)).cast("double")
-    return agg.join(facts, "product_id").select(
+    return agg.select(
         "product_id",
         local_date(F.col("created_at"), rules.local_tz).alias("launch_day"),
         F.log1p(votes).alias("log_votes"),

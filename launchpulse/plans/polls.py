@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from launchpulse import schemas as S
 from launchpulse.operators.sequence import prefix_max_before
-from launchpulse.sources.landed import ends_whole, poll_posts
+from launchpulse.sources.landed import ends_whole
 
 _BLANK_RE = r"^\s*$"
 
@@ -96,16 +96,18 @@ def late_polls(polls: DataFrame) -> DataFrame:
 
 def feed_day_coverage(polls: DataFrame) -> DataFrame:
     """Per feed day: polls, usable polls, distinct posts, polling range, late polls."""
-    classified = classify_polls(polls)
-    per_day = classified.groupBy("day").agg(
-        F.count(F.lit(1)).alias("polls"),
-        F.count(F.when(F.col("n_posts") > 0, 1)).alias("usable"),
+    ids = F.when(ends_whole(F.col("body")), F.from_json("body", S.POLL_BODY)["posts"]["id"])
+    listed = polls.select("day", "poll_seq", "polled_at", ids.alias("ids")).select(
+        "day", "poll_seq", "polled_at", (F.size("ids") > 0).alias("usable"), F.explode_outer("ids").alias("id"))
+    per_day = listed.groupBy("day").agg(
+        F.count_distinct("poll_seq").alias("polls"),
+        F.count_distinct(F.when(F.col("usable"), F.col("poll_seq"))).alias("usable"),
+        F.count_distinct("id").alias("posts"),
         F.min("polled_at").alias("first_polled_at"), F.max("polled_at").alias("last_polled_at"))
-    posts = poll_posts(polls).groupBy("day").agg(F.count_distinct("id").alias("posts"))
     late = late_polls(polls).groupBy("day").agg(F.count(F.lit(1)).alias("late"))
-    return (per_day.join(posts, "day", "left").join(late, "day", "left")
-            .select("day", "polls", "usable", F.coalesce("posts", F.lit(0)).alias("posts"),
-                    "first_polled_at", "last_polled_at", F.coalesce("late", F.lit(0)).alias("late")))
+    return (per_day.join(late, "day", "left")
+            .select("day", "polls", "usable", "posts", "first_polled_at", "last_polled_at",
+                    F.coalesce("late", F.lit(0)).alias("late")))
 
 
 def poll_gaps(polls: DataFrame, gap_s: int = 3600) -> DataFrame:

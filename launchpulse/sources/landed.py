@@ -50,11 +50,13 @@ def poll_posts(polls: DataFrame) -> DataFrame:
     removed here: callers either aggregate with an order on ``(poll_seq, pos)``,
     where copies are harmless, or use :func:`launchpulse.plans.observations.observations`.
     """
+    # The outer form and ``coalesce`` keep Spark from testing the array first, which would parse each body twice.
     bodies = polls.where(ends_whole(F.col("body"))).select(
         "poll_seq", "day", "polled_at", F.from_json("body", S.POLL_BODY)["posts"].alias("posts"))
     parsed = bodies.select("poll_seq", "day", "polled_at", F.col("posts")["id"].alias("ids"),
-                           F.posexplode("posts").alias("pos", "post"))
-    return parsed.where(F.array_position("ids", F.col("post.id")) == F.col("pos") + 1).select(
+                           F.posexplode_outer("posts").alias("pos", "post"))
+    first = F.coalesce(F.array_position("ids", F.col("post.id")), F.lit(0))
+    return parsed.where(first == F.col("pos") + 1).select(
         "poll_seq", "day", "polled_at", F.col("pos").cast("bigint").alias("pos"),
         F.col("post.id").alias("id"), "post.name", "post.tagline",
         F.col("post.created_at").alias("created_at_text"),

@@ -23,6 +23,13 @@ def test_no_python_udf_and_no_cartesian(spark, root, name):
         assert banned not in plan, banned
 
 
+@pytest.mark.parametrize("name", ["milestone_crossings", "vote_velocity", "feed_day_coverage", "vote_timeline", "daily_launch_stats"])
+def test_poll_bodies_are_parsed_once(spark, root, name):
+    df = getattr(queries, name)(spark, str(root / "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(") == 1
+
+
 def test_cutoff_and_columns_reach_the_scan(spark, root):
     t = LandedTables(spark, str(root / "sf0.001"))
     state = ingest.ingest_all(spark, t.post_polls, t.redirects)
