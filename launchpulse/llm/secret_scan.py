@@ -1,8 +1,9 @@
 """Secrets in whole texts: known forms, and strings that a public vocabulary can't spell briefly.
 
 Three patterns find assigned secrets, access keys and hexadecimal strings.
-Beside them every long string of mixed characters is measured in characters per
-token: words and names are made of long pieces, random strings of short ones.
+Beside them every long string is measured in characters per token: words and
+names are made of long pieces, random strings of short ones. A string may join
+words to a random part, as ``NAME=value`` and URLs do, so its parts count on their own too.
 Digests of common lengths and identifiers such as UUIDs, paths and dotted names
 are left out of this test, not out of the patterns.
 """
@@ -25,19 +26,49 @@ KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-#: A string to measure: long, with a digit and a letter.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}")
+LONG = 20
+SEPARATORS = "+/_=-"
+CANDIDATE = re.compile(rf"[A-Za-z0-9{SEPARATORS}]{{{LONG},}}")
 DIGEST = re.compile(r"(?ai:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})")
 UUID = re.compile(r"(?ai:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})")
+#: A part of a candidate with the separators after it; a UUID is one part.
+PIECE = re.compile(rf"(?:{UUID.pattern}(?![A-Za-z0-9])|[A-Za-z0-9]+)[{SEPARATORS}]*|[{SEPARATORS}]+")
 #: Words, numbers or short codes joined by a separator, as in names of files, flags and paths.
 #: Each part matches in one way only, so that long rows of separators take linear time.
-PART = r"(?:[A-Za-z][a-z]*|[A-Z]{2,}|[0-9]{1,8})?"
-IDENTIFIER = re.compile(rf"{PART}(?:[/_=-]{PART})*")
+#: A part of LONG letters is no sure word and is measured.
+PART = rf"(?:[A-Za-z][a-z]{{0,{LONG - 2}}}|[A-Z]{{2,{LONG - 1}}}|[0-9]{{1,8}})?"
+IDENTIFIER = re.compile(rf"{PART}(?:[{SEPARATORS}]{PART})*")
 CHARS_PER_TOKEN = 2.0
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
+def random_parts(string: str, words: Vocabulary, ratio: float) -> list[tuple[int, int]]:
+    """Where ``string`` is random: all of it, or else each long stretch of parts that take many tokens.
+
+    A random string may hold separators itself, so such parts are joined; ``=`` ends a name and with it a stretch.
+    """
+    known = lambda s: any(x.fullmatch(s) for x in (DIGEST, UUID, IDENTIFIER))
+    costly = lambda s: len(s) < ratio * len(words.encode(s)) / 4
+    if known(string):
+        return []
+    if costly(string):
+        return [(0, len(string))]
+    stretches, start = [], None
+    for piece in PIECE.finditer(string):
+        part = piece.group().rstrip(SEPARATORS)
+        if UUID.fullmatch(part) or not costly(piece.group()):
+            start = None
+            continue
+        if start is None:
+            start = piece.start()
+            stretches.append((start, start))
+        stretches[-1] = start, piece.start() + len(part)
+        if "=" in piece.group():
+            start = None
+    return [(a, b) for a, b in stretches if b - a >= LONG and not known(string[a:b])]
+
+
 def secret_spans(text: str, words: Vocabulary, ratio: float = CHARS_PER_TOKEN) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` by start, then kind as in KINDS; positions count characters, the end is exclusive."""
     found = [("hex", m.start(), m.end()) for m in HEX.finditer(text)]
@@ -47,10 +78,7 @@ def secret_spans(text: str, words: Vocabulary, ratio: float = CHARS_PER_TOKEN) -
     if any(k in lower for k in KEYWORDS):
         found += [("assign", m.start(), m.end()) for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 12]
     for m in CANDIDATE.finditer(text):
-        string = m.group()
-        if (not any(x.fullmatch(string) for x in (DIGEST, UUID, IDENTIFIER))
-                and len(string) < ratio * len(words.encode(string)) / 4):
-            found.append(("random", m.start(), m.end()))
+        found += [("random", m.start() + a, m.start() + b) for a, b in random_parts(m.group(), words, ratio)]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
