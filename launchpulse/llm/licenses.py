@@ -16,6 +16,8 @@ from launchpulse.operators.skew import split_join
 
 #: What stands between words: ASCII characters that are neither letters nor digits.
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: A plus sign after a version, as in GPLv2+.
+OR_LATER = r"([0-9])\+(?![a-z0-9+])"
 PASSAGE_WORDS = 32
 
 
@@ -24,7 +26,7 @@ def detections(texts: DataFrame) -> DataFrame:
     spark, rules = texts.sparkSession, license_rules()
     table = spark.range(1).select(F.inline(F.array(*[F.struct(
         F.lit(r.label).alias("label"), F.lit(r.rank).alias("rank"), F.lit(r.word).alias("word"),
-        F.lit(f"^{r.pattern}(?= |$)").alias("pattern")) for r in rules])))
+        F.lit(f"^{r.before}({r.pattern})(?= |$)").alias("pattern")) for r in rules])))
     first = F.array(*[F.lit(w) for w in sorted({r.word for r in rules})])
     places = F.filter(F.transform("words", lambda word, i: F.when(F.array_contains(first, word), i)), lambda i: i.isNotNull())
     passages = (texts.select("row", "words", F.explode(places).alias("start"))
@@ -33,7 +35,9 @@ def detections(texts: DataFrame) -> DataFrame:
     # The rules are a fixed table of a few hundred lines.
     found = (passages.join(F.broadcast(table), "word")
              .withColumn("match", F.expr("regexp_extract(passage, pattern, 0)")).where("match != ''"))
-    return found.select("row", "label", "rank", "start", (F.col("start") + F.size(F.split("match", " "))).alias("end"))
+    end = F.col("start") + F.size(F.split("match", " "))
+    own = F.size(F.split(F.expr("regexp_extract(match, pattern, 1)"), " "))  # without what stands before the statement
+    return found.select("row", "label", "rank", (end - own).alias("start"), end.alias("end"))
 
 
 def strongest(found: DataFrame, ranks: int = 3) -> DataFrame:
@@ -54,8 +58,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     nothing. NULL counts as empty. Rows that repeat are treated alike.
     """
     key = F.struct("doc_id", F.xxhash64("text").alias("hash"))
-    split = F.filter(F.split(ascii_lower(F.col("text")), BETWEEN), lambda w: w != "")
-    words = docs.select("doc_id", F.xxhash64(F.struct(key)).alias("row"), split.alias("words"))
+    lower = ascii_lower(F.col("text"))
+    split = lambda text: F.filter(F.split(text, BETWEEN), lambda w: w != "")
+    stated = F.when(F.contains(lower, F.lit("+")), F.regexp_replace(lower, OR_LATER, "$1 or later ")).otherwise(lower)
+    words = docs.select("doc_id", F.xxhash64(F.struct(key)).alias("row"), split(lower).alias("words"), split(stated).alias("stated"))
 
     def phrase_places(phrase: str, label: str):
         parts = phrase.split()
@@ -69,7 +75,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     base = words.select("doc_id", "row", F.size("words").cast("long").alias("n_words"),
                         F.concat(*[phrase_places(p, label) for p, label in PHRASES.items()]).alias("places"))
-    labels = strongest(detections(words.select("row", "words"))).groupBy("row").agg(
+    labels = strongest(detections(words.select("row", F.col("stated").alias("words")))).groupBy("row").agg(
         F.collect_set("label").alias("detected"), F.min("rank").alias("best"))
     score = F.when(F.col("best") == 0, 1.0).when(F.col("best") == 1, 0.8).when(F.col("best") == 2, 0.5)
     return split_join(base, labels, "row", "left").select(
