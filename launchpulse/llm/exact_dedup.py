@@ -18,7 +18,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from launchpulse.llm.text import ascii_lower
+from launchpulse.llm.text import ascii_lower, row_key
 from launchpulse.operators.skew import split_join
 from launchpulse.session import stored
 
@@ -81,8 +81,10 @@ def exact_duplicates(docs: DataFrame, size: int = BLOCK_CHARS) -> DataFrame:
 
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns; of repeated rows one stays."""
-    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"))
-    sha = F.sha2(ascii_lower(F.col("text")), 256)
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (sha == F.col("_sha"))
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id"])
+    """The rows of ``docs`` that stay, with all their columns; of repeated rows one stays.
+
+    Rows repeat if both ``doc_id`` and text are the same; different texts stay, whatever their ids.
+    """
+    kept = exact_duplicates(docs).where("kept").select(row_key(F.col("doc_id"), F.col("text_sha256")).alias("_key"))
+    keyed = docs.withColumn("_key", row_key(F.col("doc_id"), F.sha2(ascii_lower(F.col("text")), 256)))
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")

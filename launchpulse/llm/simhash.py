@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from launchpulse.llm.text import merged, text_udf
+from launchpulse.llm.text import ascii_lower, merged, row_key, text_udf
 from launchpulse.operators.graph import link_components
 from launchpulse.operators.skew import split_join
 from launchpulse.session import stored
@@ -145,23 +145,34 @@ def numbered(batch: pa.RecordBatch, keys: list[str]) -> np.ndarray:
     return np.cumsum(new)
 
 
+def grouped(prints: DataFrame, radius: int) -> DataFrame:
+    """``prints`` (distinct ``bits``, ``first``) with ``first`` as the smallest that links of at most ``radius`` bits lead to."""
+    links = near_links(prints.select(F.col("bits").alias("node"), "bits"), radius)
+    components = link_components(links, "a", "b").withColumnRenamed("node", "bits")
+    prints = prints.join(components, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
+    firsts = prints.groupBy("component").agg(F.min("first").alias("first"))
+    return split_join(prints.drop("first"), firsts, "component").select("bits", "first")
+
+
 def near_duplicates(docs: DataFrame, words: int = 3, radius: int = RADIUS) -> DataFrame:
     """``doc_id``, ``bits`` and ``component_id`` for each row of ``docs`` (``doc_id``, ``text``).
 
     ``component_id`` is the smallest ``doc_id`` that links of at most ``radius``
     differing bits lead to, the document's own included. Documents without words
     share the fingerprint zero and are linked like any others. Rows without a
-    ``doc_id`` can't be named by one: their component is that of the rest of their group, or NULL.
+    ``doc_id`` can't name a group: their component is that of the rest of their group, or NULL.
     """
     marked = stored(docs.select("doc_id", simhash("text", words).alias("bits")), "fingerprints")
-    prints = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("node")), "fingerprints")
-    components = link_components(near_links(prints.where("node IS NOT NULL"), radius), "a", "b")
-    components = (prints.join(components, "node", "left")
-                  .select("bits", F.coalesce("component", "node").alias("component_id")))
+    prints = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("first")), "fingerprints")
+    components = grouped(prints, radius).select("bits", F.col("first").alias("component_id"))
     return split_join(marked, components, "bits").select("doc_id", "bits", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 3, radius: int = RADIUS) -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest ``doc_id``."""
-    kept = near_duplicates(docs, words, radius).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """``docs`` with one document of each group: the one with the smallest ``doc_id``, or one without if none has any."""
+    keyed = docs.withColumn("_key", row_key(F.col("doc_id"), F.sha2(ascii_lower(F.col("text")), 256)))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_key").alias("key"))
+    marked = keyed.select(simhash("text", words).alias("bits"), order.alias("first"))
+    prints = stored(marked.groupBy("bits").agg(F.min("first").alias("first")), "fingerprints")
+    kept = grouped(prints, radius).select(F.col("first.key").alias("_key")).distinct()
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")

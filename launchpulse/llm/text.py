@@ -25,6 +25,11 @@ def ascii_lower(text: Column) -> Column:
     return F.when(text.rlike(OTHER_CAPITALS), F.translate(text, UPPER, UPPER.lower())).otherwise(F.lower(text))
 
 
+def row_key(doc_id: Column, text_sha256: Column) -> Column:
+    """A key that is never NULL; only rows with the same id, or both without one, and the same text share it."""
+    return F.concat(text_sha256, F.coalesce(F.concat(F.lit("-"), doc_id.cast("string")), F.lit("")))
+
+
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 TEXT_BYTES_AT_ONCE = 2 * 1024 * 1024
 
