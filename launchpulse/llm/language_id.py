@@ -4,6 +4,9 @@ A public vocabulary gives the pieces; each language has its own probability for
 each piece, learnt from labelled documents. A word's probability is the sum over
 all its segmentations into pieces, which a forward pass over its characters adds
 up. A text gets the language under which its words are most probable together.
+
+Runs of more than LONGEST_WORD letters, as in languages written without spaces, are
+cut into parts of that length, and the sum is over the segmentations of each part.
 """
 
 from __future__ import annotations
@@ -22,7 +25,6 @@ from launchpulse.llm.text import merged, text_udf
 
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST_WORD = 32
-LONGEST_PIECE = 12
 CACHED_WORDS = 150_000
 UNDETERMINED = "und"
 SMOOTHING = 0.5
@@ -32,34 +34,38 @@ def vocabulary_pieces(model_path: str) -> list[str]:
     """The pieces of letters of a SentencePiece model, lower-cased and distinct, in sorted order."""
     model = sentencepiece.SentencePieceProcessor(model_file=model_path)
     pieces = {model.id_to_piece(i).lstrip("▁").lower() for i in range(model.get_piece_size())}
-    return sorted(p for p in pieces if WORD.fullmatch(p) and len(p) <= LONGEST_PIECE)
+    return sorted(p for p in pieces if WORD.fullmatch(p))
 
 
 def words_of(text: str) -> list[str]:
     """Runs of letters in lower case; runs over LONGEST_WORD are cut."""
     words = WORD.findall(text.lower())
     if max(map(len, words), default=0) > LONGEST_WORD:
-        words = [w[i:i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
+        words = [part for word in words for part in parts_of(word)]
     return words
 
 
+def parts_of(word: str) -> list[str]:
+    return [word[i:i + LONGEST_WORD] for i in range(0, len(word), LONGEST_WORD)]
+
+
 class Lattice:
     """Looks up the vocabulary's pieces in many words at once."""
 
     def __init__(self, pieces: list[str]):
         self.pieces, self.by_length = pieces, {}
-        for n in range(1, LONGEST_PIECE + 1):
+        self.longest = max(map(len, pieces), default=0)
+        for n in range(1, self.longest + 1):
             ids = np.array([i for i, p in enumerate(pieces) if len(p) == n], np.int64)
             if len(ids):
                 keys = self.keys(codes([pieces[i] for i in ids]))[n][:, 0]
                 order = np.argsort(keys)
                 self.by_length[n] = keys[order], ids[order]
 
-    @staticmethod
-    def keys(words: np.ndarray) -> dict[int, np.ndarray]:
+    def keys(self, words: np.ndarray) -> dict[int, np.ndarray]:
         """For each length a 64-bit key of each substring, by word and start."""
         found, key = {}, np.zeros(words.shape, np.uint64)
-        for n in range(1, min(LONGEST_PIECE, words.shape[1]) + 1):
+        for n in range(1, min(self.longest, words.shape[1]) + 1):
             width = words.shape[1] - n + 1
             key = key[:, :width] * np.uint64(0x9E3779B97F4A7C15) + words[:, n - 1:n - 1 + width] + np.uint64(1)
             found[n] = key
@@ -218,9 +224,10 @@ def fit_languages(docs: DataFrame, model_path: str, text: str = "text", lang: st
         for batch in merged(batches, 20_000):
             names, found, n = batch.column("lang").to_pylist(), batch.column("word").to_pylist(), batch.column("n").to_numpy()
             for name in set(names):
-                own = [i for i, x in enumerate(names) if x == name and len(found[i]) <= LONGEST_WORD]
-                if own:
-                    sums[name] = sums.get(name, 0) + expected_pieces([found[i] for i in own], n[own], lattice)
+                own = [(part, n[i]) for i, x in enumerate(names) if x == name for part in parts_of(found[i])]
+                for some in (own[i:i + 20_000] for i in range(0, len(own), 20_000)):
+                    parts, counts = zip(*some)
+                    sums[name] = sums.get(name, 0) + expected_pieces(parts, np.array(counts), lattice)
         for name, values in sums.items():
             at = np.nonzero(values)[0]
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(at), pa.string()), pa.array(at), pa.array(values[at])],
