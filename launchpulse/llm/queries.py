@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchpulse.llm import bpe_tree, exact_dedup, language_id, licenses, line_dedup, neighbours, packing, secret_scan, simhash
+from launchpulse.llm import bpe_tree, exact_dedup, language_id, licenses, line_dedup, merkle, neighbours, packing, secret_scan, sharding, simhash, whitening
 from launchpulse.llm.text import read_table
+from launchpulse.session import stored
 
 
 def tokenizer_file(name: str) -> str:
@@ -89,3 +90,51 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(text(of("assign", "access", "hex")), 256).alias("base_sha256"), text(F.col("found")).alias("spans"))
+
+
+def proven_records(docs: DataFrame) -> DataFrame:
+    """Each document's place in the dataset's manifest, and whether its copy proves to be the recorded one.
+
+    ``docs`` has the columns of ``documents`` and ``copy``, the text of a copy of the dataset to be checked.
+    """
+    digest = lambda text: merkle.record_digest(*map(F.col, ["doc_id", "source", "lang", "n_chars", text]))
+    records = docs.select("doc_id", "lang", digest("text").alias("leaf"), digest("copy").alias("copy"))
+    found = merkle.with_proofs(records, "lang", "doc_id").withColumn("folded_root", merkle.folded_root(F.col("copy"), F.col("proof")))
+    return found.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
+                        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+WHITENED = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to eight whitened components of every vector with finite entries, one row for each.
+
+    Entries become whole numbers (1024 steps to one) first, so that sums and
+    deviations are exact. Vectors with entries of 2^40 or more can't be written
+    so and are left out; a deviation too large for a long is NULL.
+    """
+    steps = lambda c: F.when(F.abs(c) < 2 ** 40, F.floor(c.cast("double") * 1024) + 100_000)  # NaN is larger than any number
+    rows = stored(read_table(spark, folder, "embeddings").select("vec_id", F.transform("embedding", steps).alias("x"))
+                  .where(F.forall("x", lambda x: x.isNotNull())), "vectors")
+    model = whitening.fit_whitening(rows, "x", 8)
+    if model is None:
+        return spark.createDataFrame([], WHITENED)
+    off = F.zip_with("x", F.lit(model.sums.tolist()), lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(model.n)), s))
+    deviation = F.aggregate(off, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    rows = stored(rows.where(F.size("x") == len(model.sums)).select(
+        "vec_id", deviation.alias("deviation"), model.apply("x").alias("whitened")), "whitened")
+    error = whitening.identity_error(rows, "whitened", model.n, len(model.explained))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.lit(model.explained.tolist()), F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in eight shards of equal size; a document's size is its text's bytes plus one."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("content"))
+    return sharding.sharded(docs, "size", "content", 8).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"))
