@@ -141,6 +141,15 @@ def record_alerts(ledger: DataFrame, due: DataFrame) -> DataFrame:
     return append_new_pairs(ledger, sent, ["product_id", "num_votes"])
 
 
+def recorded_alerts(before: DataFrame, after: DataFrame, outbox: DataFrame,
+                    rules: AlertRules = DEFAULT_RULES) -> DataFrame:
+    """Alerts that a ledger gained between two states, each with the number of its messages in ``outbox``."""
+    new = (notified_levels(after).where("num_votes IS NOT NULL").join(notified_levels(before), ["product_id", "num_votes"], "left_anti")
+           .select("product_id", milestone_tier(F.col("num_votes"), rules.thresholds).alias("tier"), F.col("num_votes").alias("votes_count")))
+    sent = outbox.groupBy("product_id", "tier").agg(F.count("*").alias("messages"))
+    return new.join(sent, ["product_id", "tier"], "left").na.fill(0, ["messages"])
+
+
 def silent_alerts(due: DataFrame, links: DataFrame, stakeholders: DataFrame,
                   short_links: DataFrame) -> DataFrame:
     """Due products that get no message, with the first reason that applies."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from launchpulse import schemas as S
 from launchpulse.operators.sequence import prefix_max_before
-from launchpulse.sources.landed import ends_whole
+from launchpulse.sources.landed import parsed_body
 
 _BLANK_RE = r"^\s*$"
 
@@ -44,18 +44,23 @@ def distinct_polls(polls: DataFrame) -> DataFrame:
 
 
 def _classified_rows(polls: DataFrame) -> DataFrame:
-    posts = F.from_json("body", S.POLL_BODY)["posts"]
+    polls = polls.withColumn("_parsed", parsed_body(F.col("body"), S.POLL_BODY))
+    posts = F.get("_parsed", F.lit(0))["posts"]
     body = F.col("body")
+    # JSON of another shape than a poll's, such as a number, also gives no two entries above.
+    value = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",{}]")))
+    entry = lambda i: F.try_variant_get(value, f"$[{i}]", "variant")
+    other_json = entry(1).isNotNull() & entry(2).isNull()
     n_bad = F.size(F.filter(posts, lambda p: p.isNull() | p["id"].isNull()))
     reason = (F.when(body.isNull(), "null_body")
               .when(body.rlike(_BLANK_RE), "empty")
-              .when(~ends_whole(body) | F.get_json_object(body, "$").isNull(), "malformed")
+              .when(F.coalesce(F.size("_parsed") != 2, F.lit(True)) & ~other_json, "malformed")
               .when(posts.isNull() | (F.size(posts) == 0), "no_posts")
               .when(n_bad > 0, "post_without_id"))
     return polls.select(
         "*", reason.alias("reason"),
         F.when(reason == "post_without_id", n_bad).cast("bigint").alias("n_bad"),
-        F.coalesce(F.size(posts), F.lit(0)).alias("n_posts"))
+        F.coalesce(F.size(posts), F.lit(0)).alias("n_posts")).drop("_parsed")
 
 
 def classify_polls(polls: DataFrame) -> DataFrame:

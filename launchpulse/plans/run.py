@@ -164,12 +164,21 @@ class AlertRun:
         return stakeholders.StakeholderState.read(out)
 
     def starting_ledger(self) -> DataFrame:
+        """All alerts that count as sent: those in the given ledger and those of the earlier run.
+
+        A given ledger adds to the earlier run's, so alerts sent live in between are
+        never repeated. Without either, the landed notifications count.
+        """
         prev = self._prev("notify")
-        if prev is not None and prev.has("done"):
-            return prev.read("notifications")
-        if self._ledger is not None:
-            return self._ledger
-        return self.landed.notifications
+        earlier = prev.read("notifications") if prev is not None and prev.has("done") else None
+        if earlier is None or self._ledger is None:
+            return next(x for x in (earlier, self._ledger, self.landed.notifications) if x is not None)
+        return alerts.notified_levels(earlier.unionByName(self._ledger.select(*earlier.columns)))
+
+    def ledger(self) -> DataFrame:
+        """The notification ledger after this run's alerts."""
+        self.run_notify()
+        return self.step("notify").read("notifications")
 
     def run_notify(self) -> DataFrame:
         up = self._delegate("notify")

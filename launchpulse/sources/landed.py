@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from launchpulse import schemas as S
 
@@ -35,9 +36,13 @@ class LandedTables:
         raise AttributeError(name)
 
 
-def ends_whole(body: Column) -> Column:
-    """False for text that is cut off or goes on after the closing brace."""
-    return F.endswith(F.rtrim(body, F.lit(" \t\r\n")), F.lit("}"))
+def parsed_body(body: Column, schema: T.StructType) -> Column:
+    """``body`` as an array: the parsed JSON value, then an empty mark.
+
+    Any other length, or NULL, means that the text is no JSON value, or that more
+    follows after it, which Spark's parser would not notice by itself.
+    """
+    return F.from_json(F.concat(F.lit("["), body, F.lit(",{}]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
 
 
 def poll_posts(polls: DataFrame) -> DataFrame:
@@ -50,9 +55,9 @@ def poll_posts(polls: DataFrame) -> DataFrame:
     removed here: callers either aggregate with an order on ``(poll_seq, pos)``,
     where copies are harmless, or use :func:`launchpulse.plans.observations.observations`.
     """
-    # The outer form and ``coalesce`` keep Spark from testing the array first, which would parse each body twice.
-    bodies = polls.where(ends_whole(F.col("body"))).select(
-        "poll_seq", "day", "polled_at", F.from_json("body", S.POLL_BODY)["posts"].alias("posts"))
+    # The lambda, the outer form and ``coalesce`` keep Spark from parsing each body more than once.
+    alone = F.transform(F.array(parsed_body(F.col("body"), S.POLL_BODY)), lambda x: F.when(F.size(x) == 2, x[0]["posts"]))
+    bodies = polls.select("poll_seq", "day", "polled_at", alone[0].alias("posts"))
     parsed = bodies.select("poll_seq", "day", "polled_at", F.col("posts")["id"].alias("ids"),
                            F.posexplode_outer("posts").alias("pos", "post"))
     first = F.coalesce(F.array_position("ids", F.col("post.id")), F.lit(0))

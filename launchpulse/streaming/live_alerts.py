@@ -44,12 +44,17 @@ def read_parts(spark: SparkSession, folder: str, table: str, before: int | None
 
 def run_live_alerts(spark: SparkSession, polls: str, ledger: DataFrame, links: DataFrame, stakeholders: DataFrame,
                     short_links: DataFrame, folder: str, checkpoint: str, rules: AlertRules = DEFAULT_RULES,
-                    file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                    file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                    known: DataFrame | None = None) -> DataFrame:
     """The outbox after every poll landed so far, resuming from ``checkpoint``.
 
     A listing counts only on its launch's own local day. An alert that reaches nobody
-    still counts as sent. Files must land in the order of their polls.
+    still counts as sent. Files must land in the order of their polls. ``known``
+    is the product table of an ingest that ended where the stream begins: what it
+    says about a launch counts as the first listing.
     """
+    if known is not None:
+        known = known.select(F.col("id").alias("product_id"), "created_at", "redirect_url")
     shorts = short_links.where(F.col("short_url").isNotNull())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -61,6 +66,9 @@ def run_live_alerts(spark: SparkSession, polls: str, ledger: DataFrame, links: D
         first = posts.groupBy(F.col("id").alias("product_id")).agg(
             F.min_by(F.struct("created_at_text", "redirect_url"), F.struct("poll_seq", "pos")).alias("f"))
         first = first.select("product_id", parse_instant(F.col("f.created_at_text")).alias("created_at"), "f.redirect_url")
+        if known is not None:
+            earlier = known.join(first, "product_id", "left_semi")
+            first = first.join(known, "product_id", "left_anti").unionByName(earlier)
         write("launches", first.join(read("launches", batch_id), "product_id", "left_anti"))
 
         launches = read("launches", batch_id + 1)

@@ -88,3 +88,12 @@ def test_people_whose_profile_lands_late_are_picked_up(spark):
     two = stakeholders.fetch_stakeholders(one, links, roles, table(spark, "profiles", [profile(1), profile(2)]), DEFAULT_RULES)
     assert {r.user_id for r in two.stakeholders.collect()} == {1, 2}
     assert {r.id for r in two.ledger.collect()} == {10, 20}
+
+
+def test_text_after_the_json_value_makes_a_body_malformed(spark):
+    good = '{"posts":[{"id":1}]}'
+    bad = [good + "}", good + ' {"a":1}', good + ',{"a":1}', good + "]", good + "],[{}", good[:-1], "{'posts':[{'id':1}]}"]
+    polls = polls_df(spark, list(enumerate([good + " \n", *bad, '[{"posts":[]}]', "3"])))
+    assert [r.poll_seq for r in poll_posts(polls).collect()] == [0]
+    found = {r.poll_seq: r.reason for r in classify_polls(polls).collect()}
+    assert found == {0: None} | {i: "malformed" for i in range(1, 8)} | {8: "no_posts", 9: "no_posts"}
