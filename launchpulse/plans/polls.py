@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from launchpulse import schemas as S
 from launchpulse.operators.sequence import prefix_max_before
-from launchpulse.sources.landed import parsed_body
+from launchpulse.sources.landed import listed_posts, parsed_body
 
 _BLANK_RE = r"^\s*$"
 
@@ -101,7 +101,7 @@ def late_polls(polls: DataFrame) -> DataFrame:
 
 def feed_day_coverage(polls: DataFrame) -> DataFrame:
     """Per feed day: polls, usable polls, distinct posts, polling range, late polls."""
-    ids = F.when(ends_whole(F.col("body")), F.from_json("body", S.POLL_BODY)["posts"]["id"])
+    ids = listed_posts(F.col("body"), S.POST_IDS)["id"]
     listed = polls.select("day", "poll_seq", "polled_at", ids.alias("ids")).select(
         "day", "poll_seq", "polled_at", (F.size("ids") > 0).alias("usable"), F.explode_outer("ids").alias("id"))
     per_day = listed.groupBy("day").agg(

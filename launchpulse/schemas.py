@@ -65,6 +65,7 @@ POST = _struct(
     ("votes_count", LongType()), ("comments_count", LongType()),
 )
 POLL_BODY = _struct(("posts", ArrayType(POST)))
+POST_IDS = _struct(("posts", ArrayType(_struct(("id", LongType())))))
 HUNTER = _struct(("id", LongType()), ("name", StringType()))
 
 SEARCH_BODY = _struct(("items", ArrayType(_struct(("link", StringType())))))

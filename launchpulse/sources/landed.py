@@ -45,6 +45,11 @@ def parsed_body(body: Column, schema: T.StructType) -> Column:
     return F.from_json(F.concat(F.lit("["), body, F.lit(",{}]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
 
 
+def listed_posts(body: Column, schema: T.StructType = S.POLL_BODY) -> Column:
+    """The array of posts in a poll body; NULL if there is none. The lambda keeps Spark from parsing a body twice."""
+    return F.transform(F.array(parsed_body(body, schema)), lambda x: F.when(F.size(x) == 2, x[0]["posts"]))[0]
+
+
 def poll_posts(polls: DataFrame) -> DataFrame:
     """One row per post of every parseable poll body.
 
@@ -55,9 +60,8 @@ def poll_posts(polls: DataFrame) -> DataFrame:
     removed here: callers either aggregate with an order on ``(poll_seq, pos)``,
     where copies are harmless, or use :func:`launchpulse.plans.observations.observations`.
     """
-    # The lambda, the outer form and ``coalesce`` keep Spark from parsing each body more than once.
-    alone = F.transform(F.array(parsed_body(F.col("body"), S.POLL_BODY)), lambda x: F.when(F.size(x) == 2, x[0]["posts"]))
-    bodies = polls.select("poll_seq", "day", "polled_at", alone[0].alias("posts"))
+    # The outer form and ``coalesce`` keep Spark from testing the array first, which would parse each body twice.
+    bodies = polls.select("poll_seq", "day", "polled_at", listed_posts(F.col("body")).alias("posts"))
     parsed = bodies.select("poll_seq", "day", "polled_at", F.col("posts")["id"].alias("ids"),
                            F.posexplode_outer("posts").alias("pos", "post"))
     first = F.coalesce(F.array_position("ids", F.col("post.id")), F.lit(0))
