@@ -22,11 +22,11 @@ from launchpulse.llm.text import ascii_lower, row_key
 from launchpulse.operators.skew import split_join
 from launchpulse.session import stored
 
-BLOCK_CHARS = 4096
+BLOCK_BYTES = 4096
 
 
 def _blocks(text: str, size: int):
-    """The blocks of a text; an empty text is one empty block."""
+    """The blocks of a text's bytes, where a slice costs no more than its length; an empty text is one empty block."""
     starts = F.sequence(F.lit(0), F.greatest(F.length(text) - 1, F.lit(0)), F.lit(size))
     return F.transform(starts, lambda i: F.substring(F.col(text), i + 1, F.lit(size)))
 
@@ -41,7 +41,7 @@ def _named(rows: DataFrame, keys: list[str]) -> DataFrame:
     return split_join(rows, stored(distinct.withColumn("name", F.monotonically_increasing_id()), "names"), keys).drop(*keys)
 
 
-def exact_duplicates(docs: DataFrame, size: int = BLOCK_CHARS) -> DataFrame:
+def exact_duplicates(docs: DataFrame, size: int = BLOCK_BYTES) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``), dropped ones too.
 
     Texts are equal if they are identical after lower-casing A-Z; NULL counts as
@@ -49,7 +49,7 @@ def exact_duplicates(docs: DataFrame, size: int = BLOCK_CHARS) -> DataFrame:
     if rows repeat. Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and
     ``text_sha256`` (of the lower-cased text).
     """
-    texts = docs.select("doc_id", ascii_lower(F.col("text")).alias("text"))
+    texts = docs.select("doc_id", ascii_lower(F.col("text")).cast("binary").alias("text"))
     for seed in count():
         blocks = texts.select(F.explode(_blocks("text", size)).alias("block")).select(_address(F.col("block"), seed).alias("at"), "block")
         addresses = blocks.groupBy("at", "block").agg(F.count("at").alias("n")).select("at.*")
@@ -86,5 +86,5 @@ def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     Rows repeat if both ``doc_id`` and text are the same; different texts stay, whatever their ids.
     """
     kept = exact_duplicates(docs).where("kept").select(row_key(F.col("doc_id"), F.col("text_sha256")).alias("_key"))
-    keyed = docs.withColumn("_key", row_key(F.col("doc_id"), F.sha2(ascii_lower(F.col("text")), 256)))
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    keyed = docs.select(F.struct("*").alias("row"), row_key(F.col("doc_id"), F.sha2(ascii_lower(F.col("text")), 256)).alias("_key"))
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select("row.*")

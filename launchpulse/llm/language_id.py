@@ -28,6 +28,8 @@ LONGEST_WORD = 32
 CACHED_WORDS = 150_000
 UNDETERMINED = "und"
 SMOOTHING = 0.5
+#: The share of all languages' pieces in each language's own, so that a piece unseen in one costs the same in every other.
+SHARED = 0.01
 
 
 def vocabulary_pieces(model_path: str) -> list[str]:
@@ -135,7 +137,10 @@ class LanguageModel:
     unknown: np.ndarray
 
     def identify(self, text: Column | str) -> Column:
-        """A struct for each whole text: ``lang``, ``und`` if it has no letter or is NULL, and ``score``, the probability of that language."""
+        """A struct for each whole text: ``lang``, ``und`` if it has no letter or is NULL, and ``score``, the probability of that language.
+
+        Of languages that are equally probable the first in the alphabet counts.
+        """
         model = self
 
         @text_udf("struct<lang:string,score:double>")
@@ -234,8 +239,9 @@ def fit_languages(docs: DataFrame, model_path: str, text: str = "text", lang: st
                                              ["lang", "piece", "n"])
 
     counts = words.mapInArrow(expect, "lang string, piece long, n double").groupBy("lang", "piece").agg(F.sum("n")).collect()
-    table = np.full((len(pieces), len(languages)), SMOOTHING)
+    table = np.zeros((len(pieces), len(languages)))
     for name, piece, n in counts:  # at most one for each piece of the vocabulary and language
         table[piece, languages.index(name)] += n
-    total = table.sum(0)
-    return LanguageModel(languages, pieces, table / total, SMOOTHING / 100 / total)
+    every = table.sum(1, keepdims=True) + SMOOTHING
+    chance = (1 - SHARED) * table / np.maximum(table.sum(0), 1) + SHARED * every / every.sum()
+    return LanguageModel(languages, pieces, chance, np.full(len(languages), SHARED * SMOOTHING / 100 / every.sum()))

@@ -81,9 +81,14 @@ TEXTS = [
     ("zlib", 1, "this", "software is provided as is without any express or implied warranty"),
     ("unlicense", 1, "this", "is free and unencumbered software released into the public domain"),
     ("wtfpl", 1, "do", "what the fuck you want to public licen[cs]e"),
+    ("unlicense", 1, "unlicense", ""),
+    ("wtfpl", 1, "wtfpl", ""),
+    ("mit", 1, "released", "under (?:the )?mit"),
+    ("mit", 1, "distributed", "under (?:the )?mit"),
+    ("mit", 1, "available", "under (?:the )?mit"),
     ("apache-2.0", 0, "licensed", "under the apache licen[cs]e version 2 0"),
     ("apache", 1, "licensed", "under the apache licen[cs]e"),
-    ("mit", 1, "licensed", "under the mit licen[cs]e"),
+    ("mit", 1, "licensed", "under (?:the )?mit(?: licen[cs]e)?"),
     ("bsd", 1, "licensed", "under the (?:new |modified |simplified )?bsd licen[cs]e"),
     ("gpl", 1, "licensed", "under the (?:gnu )?(?:gpl|general public licen[cs]e)"),
     ("gpl", 1, "gpl", ""),
@@ -119,10 +124,7 @@ ECL-2.0 Elastic-2.0 FTL HPND ICU IJG IPL-1.0 ISC JSON Libpng MIT MIT-0 MS-PL MS-
 OpenSSL OSL-2.1 OSL-3.0 PHP-3.0 PHP-3.01 PostgreSQL PSF-2.0=psf-2 Python-2.0 Ruby SSPL-1.0 TCL Unlicense UPL-1.0 Vim W3C
 WTFPL X11 Zlib ZPL-1.1 ZPL-2.0 ZPL-2.1
 """.split()
-#: The tag, and the identifiers that an expression may have before the one in question.
 SPDX_TAG = "spdx licen[cs]e identifier "
-SPDX_OTHERS = ("(?:[^ ]+(?: (?:[0-9]+|clause|by|sa|nc|nd|pl|rl|only|or later))*"
-               "(?: with(?: [^ ]+){1,5}?)? (?:or|and) ){0,4}?")
 
 
 def version_pattern(version: str) -> str:
@@ -137,7 +139,7 @@ def license_rules() -> list[Rule]:
     rules = [Rule(label, rank, word, f"{word} {rest}".strip()) for label, rank, word, rest in TEXTS]
     for name in SPDX:
         name, _, label = name.lower().partition("=")
-        rules.append(Rule(label or name, 0 if re.search(r"-[0-9]+\.", name) else 1, "spdx", re.sub("[-.]", " ", name), SPDX_TAG + SPDX_OTHERS))
+        rules.append(Rule(label or name, 0 if re.search(r"-[0-9]+\.", name) else 1, "spdx", re.sub("[-.]", " ", name), SPDX_TAG))
     for label, word, rest, versions in VERSIONED:
         name = f"{word} {rest}".strip()
         if rest:

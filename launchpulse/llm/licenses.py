@@ -7,7 +7,7 @@ the same or a better rank is suppressed, so a licence with its version hides the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchpulse.llm.license_rules import PHRASES, license_rules
@@ -18,7 +18,21 @@ from launchpulse.operators.skew import split_join
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: A plus sign after a version, as in GPLv2+.
 OR_LATER = r"([0-9])\+(?![a-z0-9+])"
+#: More words than any rule spans.
 PASSAGE_WORDS = 32
+#: A statement by SPDX identifiers, up to the end of its line.
+SPDX_LINE = r"spdx-licen[cs]e-identifier:?[ \t(]*([^\r\n]*)"
+
+
+def spdx_identifiers(text: Column) -> Column:
+    """All identifiers in the SPDX expressions of a lower-case text, each as a statement of its own."""
+    def operands(line: Column) -> Column:
+        parts = F.split(line, r"[ \t()]+")
+        ends = F.filter(F.transform(parts, lambda x, i: F.when((i % 2 == 1) & ~x.isin("and", "or", "with"), i)), lambda i: i.isNotNull())
+        return F.filter(F.slice(parts, F.lit(1), F.coalesce(F.array_min(ends), F.size(parts))), lambda x, i: i % 2 == 0)
+
+    found = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(SPDX_LINE)), operands))
+    return F.array_join(F.transform(found, lambda x: F.concat(F.lit("\nspdx-license-identifier: "), x)), "")
 
 
 def detections(texts: DataFrame) -> DataFrame:
@@ -60,7 +74,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     key = F.struct("doc_id", F.xxhash64("text").alias("hash"))
     lower = ascii_lower(F.col("text"))
     split = lambda text: F.filter(F.split(text, BETWEEN), lambda w: w != "")
-    stated = F.when(F.contains(lower, F.lit("+")), F.regexp_replace(lower, OR_LATER, "$1 or later ")).otherwise(lower)
+    stated = F.when(F.contains(lower, F.lit("spdx-")), F.concat(lower, spdx_identifiers(lower))).otherwise(lower)
+    stated = F.when(F.contains(lower, F.lit("+")), F.regexp_replace(stated, OR_LATER, "$1 or later ")).otherwise(stated)
     words = docs.select("doc_id", F.xxhash64(F.struct(key)).alias("row"), split(lower).alias("words"), split(stated).alias("stated"))
 
     def phrase_places(phrase: str, label: str):

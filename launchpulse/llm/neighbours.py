@@ -1,8 +1,7 @@
 """Approximate nearest neighbours by cosine with a vantage-point tree for each shard.
 
-Vectors are dealt into shards of bounded size and queries into blocks. Each pair of
-a shard and a block is one group: it builds the shard's tree and searches it for
-the block's queries together. A subtree is left out when the triangle inequality
+Vectors are dealt into shards of bounded size. A task builds the tree of a shard
+once, and all queries stream past it in batches. A subtree is left out when the triangle inequality
 shows that it can't hold a nearer vector. ``factor`` scales the distance that the
 inequality must bridge: 1 gives exact results, less skips more.
 """
@@ -10,6 +9,7 @@ inequality must bridge: 1 gives exact results, less skips more.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SHARD_VECTORS = 20_000
-BLOCK_QUERIES = 2_000
 LEAF = 128
 FACTOR = 0.9
 #: Distances are rounded; subtrees this near to the limit are still searched.
@@ -86,7 +85,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, factor: float =
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` for the ``k`` largest cosines of each query.
 
     Both tables have ``vec_id`` and ``embedding``. A query is not its own neighbour;
-    ties go to the smaller ``vec_id``. Vectors that are NULL, empty or zero, or
+    ties go to the smaller ``vec_id``. Rows that share a ``vec_id`` count as one vector's
+    versions: none is the other's neighbour, and each can be found. Vectors that are NULL, empty or zero, or
     hold NULL, infinite or undefined components, take no part. Vectors are compared with
     those of as many components.
     """
@@ -98,25 +98,38 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, factor: float =
 
     vectors, queries = usable(vectors), usable(queries)
     shards = math.ceil((vectors.count() or 1) / SHARD_VECTORS)
-    blocks = math.ceil((queries.count() or 1) / BLOCK_QUERIES)
-    numbers = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    dealt = vectors.withColumns({"shard": F.pmod(F.hash("vec_id"), F.lit(shards)), "block": numbers(blocks)})
-    asked = queries.withColumns({"block": F.pmod(F.hash("vec_id"), F.lit(blocks)), "shard": numbers(shards)})
-
-    def table(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        flat = rows["embedding"].combine_chunks().flatten().to_numpy()
-        return rows["vec_id"].to_numpy(), flat.reshape(rows.num_rows, -1)
-
-    def search(own: pa.Table, asking: pa.Table) -> pa.Table:
-        if not own.num_rows or not asking.num_rows:
-            return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-        query_ids, points = table(asking)
-        ids, scores = VantagePointTree(*table(own)).search(query_ids, points, k, factor)
-        there = np.isfinite(scores)
-        return pa.table({"query_id": np.repeat(query_ids, there.sum(1)), "vec_id": ids[there], "score": scores[there]})
-
-    keys = ["size", "shard", "block"]
-    found = (dealt.groupBy(*keys).cogroup(asked.groupBy(*keys))
-             .applyInArrow(search, "query_id long, vec_id long, score double"))
+    dealt = vectors.select("size", F.pmod(F.hash("vec_id"), F.lit(shards)).alias("shard"), F.lit(False).alias("asks"), "vec_id", "embedding")
+    asked = queries.select("size", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True), "vec_id", "embedding")
+    # In each partition the vectors of a shard come before its queries.
+    rows = dealt.union(asked).repartition(shards, "size", "shard").sortWithinPartitions("size", "shard", "asks")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, own, tree = None, [], None
+        for asks, key, ids, points in runs(batches):
+            if key != shard:
+                shard, own, tree = key, [], None
+            if not asks:
+                own.append((ids, points))
+            elif own or tree:
+                if tree is None:
+                    tree, own = VantagePointTree(*map(np.concatenate, zip(*own))), []
+                found, scores = tree.search(ids, points, k, factor)
+                there = np.isfinite(scores)
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, there.sum(1))), pa.array(found[there]), pa.array(scores[there])],
+                                                 ["query_id", "vec_id", "score"])
+
+    found = rows.mapInArrow(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, tuple, np.ndarray, np.ndarray]]:
+    """The rows of each batch, cut where shard or kind change: whether they ask, the shard, ids and vectors."""
+    for batch in batches:
+        size, shard, asks, ids = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("size", "shard", "asks", "vec_id"))
+        new = (size[1:] != size[:-1]) | (shard[1:] != shard[:-1]) | (asks[1:] != asks[:-1])
+        edges = [0, *np.nonzero(new)[0] + 1, len(ids)]
+        for start, end in zip(edges, edges[1:]):
+            if start < end:
+                points = batch.column("embedding").slice(start, end - start).flatten().to_numpy().reshape(end - start, -1)
+                yield bool(asks[start]), (size[start], shard[start]), ids[start:end], points

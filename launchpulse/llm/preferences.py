@@ -11,34 +11,55 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def rendered(turn: Column) -> Column:
-    """A turn between markers that name its role."""
-    return F.concat(F.lit("<|im_start|>"), turn["role"], F.lit("\n"), turn["text"], F.lit("<|im_end|>\n"))
+def shared_prompts(pairs: DataFrame) -> DataFrame:
+    """``pair_id``, ``prompt``, ``chosen`` and ``rejected`` for each usable pair: the shared first turns, and what follows in each.
+
+    ``pairs`` has ``pair_id`` and the whole conversations ``chosen`` and
+    ``rejected``, arrays of ``role`` and ``text``. Roles and texts must agree exactly
+    to be shared. A pair is usable if nothing in it is NULL and both
+    conversations go on after the prompt with a turn of the ``assistant``; other pairs
+    give no row. Rows with the same ``pair_id`` are copies and count once; rows
+    without one are copies if their conversations are equal.
+    """
+    content = F.struct(F.xxhash64("chosen", "rejected").alias("a"), F.xxhash64("rejected", "chosen").alias("b"))
+    one = (pairs.select("pair_id", "chosen", "rejected", F.when(F.col("pair_id").isNull(), content).alias("content"))
+           .dropDuplicates(["pair_id", "content"]))
+    whole = lambda side: F.forall(side, lambda t: t["role"].isNotNull() & t["text"].isNotNull())
+    parts_at = F.array_position(F.zip_with("chosen", "rejected", lambda a, b: a.eqNullSafe(b)), F.lit(False)).cast("int")
+    answers = lambda side: F.get(side, F.col("at") - 1)["role"] == "assistant"
+    rest = lambda side: F.slice(side, F.col("at"), F.size(side)).alias(side)
+    return (one.where(whole("chosen") & whole("rejected")).withColumn("at", parts_at).where("at > 0")
+            .where(answers("chosen") & answers("rejected"))
+            .select("pair_id", F.slice("chosen", F.lit(1), F.col("at") - 1).alias("prompt"), rest("chosen"), rest("rejected")))
+
+
+def preference_turns(pairs: DataFrame) -> DataFrame:
+    """One row per turn of each usable pair: its ``part`` and ``turn``, the place in its whole conversation from 0."""
+    def turns(part: str, after: Column) -> Column:
+        return F.transform(part, lambda t, i: F.struct(F.lit(part).alias("part"), (i + after).cast("long").alias("turn"), t["role"].alias("role"), t["text"].alias("text")))
 
+    prompt = F.size("prompt")
+    every = F.concat(turns("prompt", F.lit(0)), turns("chosen", prompt), turns("rejected", prompt))
+    return shared_prompts(pairs).select("pair_id", F.inline(every))
 
-def preference_examples(turns: DataFrame) -> DataFrame:
-    """One row per ``pair_id`` of ``turns`` (``pair_id``, ``chosen``, ``turn``, ``role``, ``text``).
 
-    ``chosen`` tells the two conversations apart. Returns ``pair_id``,
-    ``prompt``, ``prompt_turns``, ``chosen`` and ``rejected``: completions as arrays
-    of ``text`` and ``trained``. Turns are ordered by ``turn``; rows that repeat
-    count once, a NULL role is ``unknown``, a NULL text is empty, and rows
-    without ``turn`` or ``chosen`` are left out. If the conversations
-    are equal, or one is missing, what has no counterpart is the completion. A row holds its two conversations whole.
+def rendered(turn: Column) -> Column:
+    """A turn between markers that name its role.
+
+    Markers in a role or text get a backslash, and one more if they have some
+    already, so that no text can end its turn or forge another, and none is lost.
     """
-    clean = turns.where("turn IS NOT NULL AND chosen IS NOT NULL").select(
-        "pair_id", "chosen", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    side = lambda chosen: F.array_sort(F.collect_set(F.when(F.col("chosen") == chosen, F.struct("turn", "role", "text"))))
-    pairs = clean.groupBy("pair_id").agg(side(True).alias("c"), side(False).alias("r"))
-    same = lambda i: (F.get("c", i)["role"] == F.get("r", i)["role"]) & (F.get("c", i)["text"] == F.get("r", i)["text"])
-    shorter = F.least(F.size("c"), F.size("r"))
-    places = F.slice(F.sequence(F.lit(0), shorter), F.lit(1), shorter)  # none if a side is empty
-    pairs = pairs.withColumn("prompt_turns", F.coalesce(F.array_min(F.filter(places, lambda i: ~same(i))), shorter))
-    prompt = F.slice("c", F.lit(1), F.col("prompt_turns"))
+    plain = lambda text: F.regexp_replace(text, r"<(\\*)\|im_", r"<$1\\|im_")
+    return F.concat(F.lit("<|im_start|>"), plain(turn["role"]), F.lit("\n"), plain(turn["text"]), F.lit("<|im_end|>\n"))
+
 
+def preference_examples(pairs: DataFrame) -> DataFrame:
+    """``pair_id``, ``prompt``, ``prompt_turns``, ``chosen`` and ``rejected`` for each usable pair.
+
+    The completions are arrays of ``text`` and ``trained``. Pairs are as :func:`shared_prompts` takes them.
+    """
     def completion(side: str) -> Column:
-        rest = F.slice(side, F.col("prompt_turns") + 1, F.size(side))
-        return F.transform(rest, lambda t: F.struct(rendered(t).alias("text"), (t["role"] == "assistant").alias("trained")))
+        return F.transform(side, lambda t: F.struct(rendered(t).alias("text"), (t["role"] == "assistant").alias("trained"))).alias(side)
 
-    return pairs.select("pair_id", F.array_join(F.transform(prompt, rendered), "").alias("prompt"), "prompt_turns",
-                        completion("c").alias("chosen"), completion("r").alias("rejected"))
+    return shared_prompts(pairs).select("pair_id", F.array_join(F.transform("prompt", rendered), "").alias("prompt"),
+                                        F.size("prompt").alias("prompt_turns"), completion("chosen"), completion("rejected"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchpulse.llm import bpe_tree, exact_dedup, language_id, licenses, line_dedup, merkle, neighbours, packing, secret_scan, sharding, simhash, whitening
+from launchpulse.llm import bpe_tree, exact_dedup, language_id, licenses, line_dedup, merkle, neighbours, packing, preferences, secret_scan, sharding, simhash, whitening
 from launchpulse.llm.text import read_table
 from launchpulse.session import stored
 
@@ -55,6 +55,16 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_table(spark, folder, "documents"))
 
 
+def preference_turns(spark: SparkSession, folder: str) -> DataFrame:
+    """The turns of all usable preference pairs, as shared prompt and differing answers."""
+    return preferences.preference_turns(read_table(spark, folder, "preference_pairs"))
+
+
+def preference_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Prompt and completions of all usable preference pairs, ready for training."""
+    return preferences.preference_examples(read_table(spark, folder, "preference_pairs"))
+
+
 def license_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Licence phrases and labels of each document."""
     found = licenses.scan_licenses(read_table(spark, folder, "documents"))

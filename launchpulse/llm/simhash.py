@@ -170,9 +170,10 @@ def near_duplicates(docs: DataFrame, words: int = 3, radius: int = RADIUS) -> Da
 
 def without_near_duplicates(docs: DataFrame, words: int = 3, radius: int = RADIUS) -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest ``doc_id``, or one without if none has any."""
-    keyed = docs.withColumn("_key", row_key(F.col("doc_id"), F.sha2(ascii_lower(F.col("text")), 256)))
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_key").alias("key"))
-    marked = keyed.select(simhash("text", words).alias("bits"), order.alias("first"))
+    key = row_key(F.col("doc_id"), F.sha2(ascii_lower(F.col("text")), 256))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key.alias("key"))
+    marked = docs.select(simhash("text", words).alias("bits"), order.alias("first"))
     prints = stored(marked.groupBy("bits").agg(F.min("first").alias("first")), "fingerprints")
     kept = grouped(prints, radius).select(F.col("first.key").alias("_key")).distinct()
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    keyed = docs.select(F.struct("*").alias("row"), key.alias("_key"))
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select("row.*")
