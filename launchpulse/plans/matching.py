@@ -21,9 +21,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from launchpulse import schemas as S
 from launchpulse.config import DEFAULT_RULES, AlertRules
 from launchpulse.functions.urls import company_domain, has_scheme, is_valid_slug, product_domain, profile_slug, site_host
 from launchpulse.operators.keyed import pending, upsert
+from launchpulse.operators.similarity import similar_texts
 from launchpulse.operators.skew import split_join
 from launchpulse.plans.state import StateDir
 from launchpulse.sources.landed import company_docs, entity_refs, search_items
@@ -197,3 +199,24 @@ def site_match_suggestions(products: DataFrame, links: DataFrame, startups: Data
             .where(F.col("level") > 0).join(hosts, "host")
             .select("host", "startup_id", F.lit("company_below").alias("relation")))
     return launches.join(up.unionByName(down), "host").select("product_id", "startup_id", "relation")
+
+
+def plain_name(name: F.Column) -> F.Column:
+    """A name in lower case with one space for each run of white space and at either end; NULL if blank."""
+    words = F.regexp_replace(F.lower(name), r"[ \t\n\r]+", " ")
+    return F.when(words.isin("", " "), None).otherwise(F.concat(F.lit(" "), F.trim(words), F.lit(" ")))
+
+
+def company_name_matches(products: DataFrame, links: DataFrame, startups: DataFrame, limit: float = 0.5) -> DataFrame:
+    """Landed companies with a name like that of a launch without a company.
+
+    ``similarity`` counts the distinct runs of three characters that both names
+    have, of all that either has. Names are compared once, however many launches
+    and companies share them.
+    """
+    matched = links.where(F.col("al_company_id").isNotNull())
+    launches = pending(products, matched, "id", "product_id").select(F.col("id").alias("product_id"), plain_name(F.col("name")).alias("left"))
+    doc = F.from_json("body", S.COMPANY_NAME)
+    companies = startups.where(doc["id"] != 0).select("startup_id", plain_name(doc["name"]).alias("right"))
+    pairs = similar_texts(launches.select(F.col("left").alias("text")), companies.select(F.col("right").alias("text")), limit)
+    return launches.join(pairs, "left").join(companies, "right").select("product_id", "startup_id", "similarity")

@@ -174,6 +174,12 @@ def site_match_suggestions(spark: SparkSession, base: str) -> DataFrame:
     return matching.site_match_suggestions(d.products, d.links, d.landed.startups)
 
 
+def company_name_matches(spark: SparkSession, base: str) -> DataFrame:
+    """Companies with a similar name for launches that matching left without one."""
+    d = Derived(spark, base)
+    return matching.company_name_matches(d.products, d.links, d.landed.startups)
+
+
 def company_launch_summary(spark: SparkSession, base: str) -> DataFrame:
     d = Derived(spark, base)
     return audits.company_launch_summary(d.products, d.links, d.rules)

@@ -71,6 +71,7 @@ HUNTER = _struct(("id", LongType()), ("name", StringType()))
 SEARCH_BODY = _struct(("items", ArrayType(_struct(("link", StringType())))))
 ENTITY_REF = _struct(("id", LongType()))
 COMPANY_DOC = _struct(("id", LongType()), ("company_url", StringType()))
+COMPANY_NAME = _struct(("id", LongType()), ("name", StringType()))
 ROLE = _struct(
     ("id", LongType()), ("role", StringType()), ("user", _struct(("id", LongType()))),
 )
