@@ -27,8 +27,12 @@ BLOCK_BYTES = 4096
 
 def _blocks(text: str, size: int):
     """The blocks of a text's bytes, where a slice costs no more than its length; an empty text is one empty block."""
-    starts = F.sequence(F.lit(0), F.greatest(F.length(text) - 1, F.lit(0)), F.lit(size))
-    return F.transform(starts, lambda i: F.substring(F.col(text), i + 1, F.lit(size)))
+    def cut(text):
+        starts = F.sequence(F.lit(0), F.greatest(F.length(text) - 1, F.lit(0)), F.lit(size))
+        return F.transform(starts, lambda i: F.substring(text, i + 1, F.lit(size)))
+
+    # Within the outer lambda the text is a value, not an expression that each block would compute again.
+    return F.transform(F.array(text), cut)[0]
 
 
 def _address(block, seed: int):
