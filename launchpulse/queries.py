@@ -14,8 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchpulse.plans import (alerts, audits, estimates, forecast, ingest, integrity, launches, matching,
-                               people, polls, signups, timeline)
+from launchpulse.plans import (alerts, audits, bursts, estimates, forecast, ingest, integrity, launches, matching,
+                               messaging, people, polls, signups, timeline)
 from launchpulse.plans.derived import Derived
 from launchpulse.plans.observations import product_facts
 from launchpulse.plans.run import AlertRun
@@ -64,6 +64,16 @@ def notify_outbox_messages(spark: SparkSession, base: str) -> DataFrame:
     return Derived(spark, base).outbox.select("product_id", "user_id", "tier", "handle", "message")
 
 
+def fewest_recipients(spark: SparkSession, base: str) -> DataFrame:
+    """A short list of people who together can be told about every launch in the outbox."""
+    return messaging.fewest_recipients(Derived(spark, base).outbox)
+
+
+def paced_outbox(spark: SparkSession, base: str) -> DataFrame:
+    """The notify job's messages at times that leave an hour between two to the same handle."""
+    return messaging.paced_outbox(Derived(spark, base).outbox).select("product_id", "user_id", "handle", "planned_offset_s")
+
+
 def launch_alert_run(spark: SparkSession, base: str) -> DataFrame:
     """One scheduled run of all four jobs from empty state and the landed ledger."""
     return _run(spark, base, "run").run_all()
@@ -272,6 +282,11 @@ def vote_velocity(spark: SparkSession, base: str) -> DataFrame:
     return timeline.vote_velocity(LandedTables(spark, base).post_polls)
 
 
+def vote_bursts(spark: SparkSession, base: str) -> DataFrame:
+    """When each launch took off and when its rush of votes ended."""
+    return bursts.vote_bursts(LandedTables(spark, base).post_polls)
+
+
 def hourly_vote_rollup(spark: SparkSession, base: str) -> DataFrame:
     return timeline.hourly_vote_rollup(LandedTables(spark, base).post_polls)
 
