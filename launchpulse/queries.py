@@ -223,6 +223,11 @@ def shared_people_components(spark: SparkSession, base: str) -> DataFrame:
     return people.shared_people_components(LandedTables(spark, base).startup_roles)
 
 
+def stakeholder_influence(spark: SparkSession, base: str) -> DataFrame:
+    """Founders, advisors, board members and past investors by how central they are."""
+    return people.stakeholder_influence(LandedTables(spark, base).startup_roles)
+
+
 def investor_overlap_bounded(spark: SparkSession, base: str) -> DataFrame:
     """Pairs of companies that share at least two founders, advisors, board members or past investors."""
     return people.investor_overlap(LandedTables(spark, base).startup_roles)
