@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchpulse.plans import (alerts, audits, bursts, estimates, forecast, ingest, integrity, launches, matching,
-                               messaging, people, polls, signups, timeline)
+                               messaging, payloads, people, polls, signups, timeline)
 from launchpulse.plans.derived import Derived
 from launchpulse.plans.observations import product_facts
 from launchpulse.plans.run import AlertRun
@@ -342,6 +342,11 @@ def key_violations(spark: SparkSession, base: str) -> DataFrame:
     return integrity.key_violations(LandedTables(spark, base))
 
 
+def payload_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Every field of the landed JSON bodies with its kinds and counts."""
+    return payloads.payload_profile(LandedTables(spark, base))
+
+
 # ---- streams -----------------------------------------------------------------------
 def _polls_path(base: str) -> str:
     """The poll table as a pattern, by which a stream reads a file as well as a folder of files."""
