@@ -89,3 +89,19 @@ def test_hourly_stream_equals_batch_rollup(spark, root):
     got = run_hourly_stream(spark, base, f"{work}/windows", f"{work}/ck", file_glob="post_polls.parquet")
     expected = hourly_vote_rollup(LandedTables(spark, base).post_polls)
     assert bag(got.collect()) == bag(expected.collect())
+
+
+def test_milestone_state_survives_restarts(spark, tmp_path):
+    """One alert per tier, in poll order, whatever lands together; an alert at exactly 100 votes holds back tier 100."""
+    ledger = table(spark, "notifications", [(2, 60), (2, None), (3, None), (4, 500)])
+    landings = [[(2, [post(1, 40), post(2, 70), post(3, 51)]), (1, [post(1, 60), post(4, 300)])],
+                [(3, [post(1, 70), post(2, 101), post(3, 100), post(5, 100)])],
+                [(4, None), (5, "{}")],
+                [(7, [post(1, 250), post(5, 150)]), (6, [post(1, 120), post(3, 130), post(5, 201)])]]
+    run = lambda: run_milestone_stream(spark, str(tmp_path / "polls"), ledger, str(tmp_path / "alerts"), str(tmp_path / "ck"))
+    for polls in landings:
+        polls_df(spark, polls).coalesce(1).write.mode("append").parquet(str(tmp_path / "polls"))
+        run()
+    got = {(r.product_id, r.poll_seq, r.tier, r.votes_count) for r in run().collect()}
+    assert got == {(1, 1, 50, 60), (1, 6, 100, 120), (1, 7, 200, 250), (2, 3, 100, 101), (3, 2, 50, 51), (3, 6, 100, 130),
+                   (5, 3, 50, 100), (5, 6, 200, 201)}
