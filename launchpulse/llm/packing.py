@@ -19,7 +19,8 @@ from launchpulse.session import stored
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
-BUCKETS = 256
+#: Rows of one length that are ranked together; more are split into groups.
+GROUP_ROWS = 100_000
 
 
 def plan_slots(counts: dict[int, int], size: int) -> list[tuple[int, int, int, int, int]]:
@@ -56,29 +57,38 @@ def pack(rows: DataFrame, length: str = "length", size: int = SEQUENCE_TOKENS) -
     """``rows`` with ``sequence_id`` and ``offset``, so that rows fill sequences of ``size`` without gaps.
 
     ``length`` must be from 1 to ``size``; other values raise an error. Other
-    columns come along as they are.
+    columns come along as they are. A row of full length is a sequence by itself
+    and needs no slot. The others are ranked in groups of about GROUP_ROWS at most.
     """
     spark = rows.sparkSession
     kept = [c for c in rows.columns if c not in ("sequence_id", "offset")]
     rows = stored(rows.withColumn("_row", F.monotonically_increasing_id()), "pieces")
-    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64("_row"), F.lit(BUCKETS)).cast("int"))
-    counts = stored(rows.groupBy(F.col(length).alias("_length"), "_bucket").agg(F.count("_row").alias("_n")), "lengths")
-    histogram = {r[0]: r[1] for r in counts.groupBy("_length").agg(F.sum("_n")).limit(size + 1).collect()}
+    lengths = rows.groupBy(F.col(length).alias("_length")).agg(F.count("_row").alias("_n"))
+    histogram = {r[0]: r[1] for r in lengths.limit(size + 1).collect()}
     if any(n is None or not 1 <= n <= size for n in histogram):
         raise ValueError(f"lengths must be from 1 to {size}")
-    slots = spark.createDataFrame(plan_slots(histogram, size),
-                                  "_length long, _from long, _to long, _sequence long, _offset long")
-    # Ranks within a length: numbered in each bucket, after the sizes of the buckets before it.
-    earlier = Window.partitionBy("_length").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    before = counts.select("_length", "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    own = F.row_number().over(Window.partitionBy("_length", "_bucket").orderBy("_row")) - 1
-    # Both tables have a bound: a line for each length and bucket, and the plan.
-    return (rows.withColumn("_length", F.col(length)).withColumn("_own", own)
-            .join(F.broadcast(before), ["_length", "_bucket"])
-            .withColumn("_rank", F.col("_before") + F.col("_own"))
-            .join(F.broadcast(slots), "_length").where("_rank >= _from AND _rank < _to")
-            .select(*kept, (F.col("_sequence") + F.col("_rank") - F.col("_from")).alias("sequence_id"),
-                    F.col("_offset").alias("offset")))
+    histogram.pop(size, None)
+    plan = plan_slots(histogram, size)
+    planned = max((first + end - start for _, start, end, first, _ in plan), default=0)
+    full = rows.where(F.col(length) == size).select(
+        *kept, (F.col("_row") + planned).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    slots = spark.createDataFrame(plan, "_length long, _from long, _to long, _sequence long, _offset long")
+
+    groups = max(histogram.values(), default=0) // GROUP_ROWS + 1
+    part = (rows.where(F.col(length) < size).withColumn("_length", F.col(length).cast("long"))
+            .withColumn("_group", F.pmod(F.xxhash64("_row"), F.lit(groups))))
+    # Ranks within a length: numbered in each group, after the sizes of the groups before it.
+    counts = part.groupBy("_length", "_group").agg(F.count("_row").alias("_n"))
+    earlier = Window.partitionBy("_length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select("_length", "_group", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    own = F.row_number().over(Window.partitionBy("_length", "_group").orderBy("_row")) - 1
+    # The plan has a bound, whatever the number of rows.
+    return full.unionByName(
+        part.withColumn("_own", own).join(before, ["_length", "_group"])
+        .withColumn("_rank", F.col("_before") + F.col("_own"))
+        .join(F.broadcast(slots), "_length").where("_rank >= _from AND _rank < _to")
+        .select(*kept, (F.col("_sequence") + F.col("_rank") - F.col("_from")).alias("sequence_id"),
+                F.col("_offset").alias("offset")))
 
 
 def token_pieces(docs: DataFrame, ids: Column, size: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
