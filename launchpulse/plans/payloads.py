@@ -61,7 +61,8 @@ def payload_fields(bodies: DataFrame, key: str | None = None) -> DataFrame:
 
     found = bodies.select(*[key] if key else [], fields("body").alias("fields"))
     found = found.dropDuplicates([key]) if key else found
-    return (found.select(F.inline("fields")).groupBy("path", "kind")
+    # The outer form keeps Spark from testing the array first, which would read each body twice.
+    return (found.select(F.inline_outer("fields")).where("path IS NOT NULL").groupBy("path", "kind")
             .agg(F.sum("n").alias("occurrences"), F.count("*").alias("bodies")))
 
 
