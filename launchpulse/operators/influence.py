@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchpulse.operators.skew import split_join
-from launchpulse.session import stored
+from launchpulse.session import Succession, stored
 
 
 def link_scores(edges: DataFrame, left: str, right: str, damping: float = 0.85, error: float = 1e-5) -> DataFrame:
@@ -37,14 +37,14 @@ def link_scores(edges: DataFrame, left: str, right: str, damping: float = 0.85,
         return nodes.join(sums, to).withColumn("each", (share + damping * F.col("sum")) / F.col("links")).drop("sum")
 
     bound = damping ** 2
-    sigma, weight = bound / (2 - bound), 1.0
+    sigma, weight, steps = bound / (2 - bound), 1.0, Succession()
     state = lefts.withColumns({"each": F.lit(0.5 / total), "last": F.lit(0.5 / total)})
     while True:
         there = passed(state, left, right, rights)
         back = passed(there, right, left, lefts).select(left, F.col("each").alias("new"))
         off = F.col("new") - F.col("each")
         step = F.lit(2 / (2 - bound)) * off + F.col("each") - F.col("last")
-        state = stored(state.join(back, left).select(left, "links", (weight * step + F.col("last")).alias("next"), "each", F.abs(off).alias("off")), "scores")
+        state = steps.store(state.join(back, left).select(left, "links", (weight * step + F.col("last")).alias("next"), "each", F.abs(off).alias("off")), "scores")
         most, least = state.agg(F.max("off"), F.min("each")).first()
         if most <= error * (1 - bound) * least:
             return passed(state, left, right, rights).select(right, "links", (F.col("each") * F.col("links")).alias("score"))

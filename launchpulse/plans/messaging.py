@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from launchpulse.config import DEFAULT_RULES, AlertRules
 from launchpulse.operators.sequence import global_positions
 from launchpulse.operators.skew import split_join
-from launchpulse.session import stored
+from launchpulse.session import Succession, stored
 
 
 def fewest_recipients(outbox: DataFrame) -> DataFrame:
@@ -22,16 +22,16 @@ def fewest_recipients(outbox: DataFrame) -> DataFrame:
     """
     reaches = stored(outbox.select("product_id", "handle").distinct(), "reaches")
     everything = reaches.groupBy("handle").agg(F.count("*").alias("all_launches"))
-    left, chosen = reaches, []
+    left, chosen, rounds = reaches, [], Succession()
     while not left.isEmpty():
         gains = left.groupBy("handle").agg(F.count("*").alias("gain"))
-        ranked = stored(split_join(left, gains, "handle").withColumn("order", F.struct((-F.col("gain")).alias("falling"), "handle")), "ranked")
+        ranked = rounds.store(split_join(left, gains, "handle").withColumn("order", F.struct((-F.col("gain")).alias("falling"), "handle")), "ranked")
         best = ranked.groupBy("product_id").agg(F.min("order").alias("best"))
         # Chosen if it is the best for all launches that it still reaches.
         won = best.groupBy("best.handle", (-F.col("best.falling")).alias("gain")).agg(F.count("*").alias("new_launches"))
         chosen.append(stored(won.where("new_launches = gain").select("handle", "new_launches"), "chosen"))
         reached = split_join(ranked, chosen[-1], "handle").select("product_id").distinct()
-        left = stored(ranked.join(reached, "product_id", "left_anti").select("product_id", "handle"), "reaches")
+        left = rounds.store(ranked.join(reached, "product_id", "left_anti").select("product_id", "handle"), "reaches")
     if not chosen:
         return everything.select("handle", F.lit(0).cast("long").alias("new_launches"), "all_launches")
     listed = chosen[0]

@@ -14,11 +14,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchpulse.plans import (alerts, audits, bursts, estimates, forecast, ingest, integrity, launches, matching,
+from launchpulse.plans import (alerts, audits, bursts, estimates, forecast, ingest, integrity, keys, launches, matching,
                                messaging, payloads, people, polls, signups, timeline)
 from launchpulse.plans.derived import Derived
 from launchpulse.plans.observations import product_facts
 from launchpulse.plans.run import AlertRun
+from launchpulse.schemas import LANDED
 from launchpulse.session import new_run_dir
 from launchpulse.sources.landed import LandedTables
 from launchpulse.sources.signup_log import append_signups, log_entries, read_signup_log
@@ -228,6 +229,11 @@ def stakeholder_influence(spark: SparkSession, base: str) -> DataFrame:
     return people.stakeholder_influence(LandedTables(spark, base).startup_roles)
 
 
+def investor_cores(spark: SparkSession, base: str) -> DataFrame:
+    """How tightly knit the circles of companies and their kept people are."""
+    return people.investor_cores(LandedTables(spark, base).startup_roles)
+
+
 def investor_overlap_bounded(spark: SparkSession, base: str) -> DataFrame:
     """Pairs of companies that share at least two founders, advisors, board members or past investors."""
     return people.investor_overlap(LandedTables(spark, base).startup_roles)
@@ -342,6 +348,12 @@ def key_violations(spark: SparkSession, base: str) -> DataFrame:
     return integrity.key_violations(LandedTables(spark, base))
 
 
+def candidate_keys(spark: SparkSession, base: str) -> DataFrame:
+    """The smallest sets of columns that identify a row in each landed table."""
+    landed = LandedTables(spark, base)
+    return keys.candidate_keys(spark, {name: getattr(landed, name) for name in LANDED})
+
+
 def payload_profile(spark: SparkSession, base: str) -> DataFrame:
     """Every field of the landed JSON bodies with its kinds and counts."""
     return payloads.payload_profile(LandedTables(spark, base))

@@ -43,3 +43,24 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Succession:
+    """Tables stored one after another, each made from the one before, whose files then go.
+
+    Loops and chains of stages so take the space of two steps, however many they
+    have. Only the last table can be read later on.
+    """
+
+    def __init__(self) -> None:
+        self._last: str | None = None
+
+    def store(self, df: DataFrame, label: str) -> DataFrame:
+        """Like :func:`stored`; removes the table that this object stored before."""
+        spark, path = df.sparkSession, new_run_dir(df.sparkSession, label)
+        df.write.parquet(path)
+        if self._last:
+            old = spark._jvm.org.apache.hadoop.fs.Path(self._last)
+            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+        self._last = path
+        return spark.read.schema(df.schema).parquet(path)

@@ -3,9 +3,10 @@
 Micro-batch ``k`` writes one row per product it lists to ``<state>/changes/batch_id=<k>``:
 the fields of the product's first listing in the batch and the counts of its last
 one. Its work grows with the batch, not with the products known so far, and a
-retried batch overwrites only its own folder. Reading the state merges the
-changes by landing order, so it equals one batch ingest of all polls however
-they were split.
+retried batch overwrites only its own folder. When the stream has caught up, the
+changes are merged by landing order, so the state equals one batch ingest of all
+polls however they were split. The merged state is kept as ``<state>/merged/<k>``,
+and the next run reads it and the changes after batch ``k`` instead of all changes.
 """
 
 from __future__ import annotations
@@ -20,12 +21,12 @@ from launchpulse import schemas as S
 from launchpulse.plans.ingest import IngestState, empty_state, ingest_facts
 from launchpulse.plans.observations import product_facts
 from launchpulse.plans.state import StateDir
-from launchpulse.session import stored
 from launchpulse.streaming.source import poll_stream
 
 FIRST = [f for f in S.PRODUCTS if f.name not in ("id", "product_url")]
 LAST = [f for f in S.PRODUCT_COUNTS if f.name != "id"]
 CHANGES = T.StructType([S.PRODUCTS["id"], *FIRST, *LAST])
+BATCH = T.StructType([T.StructField("batch_id", T.LongType())])
 
 
 def merged_changes(changes: DataFrame) -> DataFrame:
@@ -37,6 +38,24 @@ def merged_changes(changes: DataFrame) -> DataFrame:
     ).select("id", "f.*", "l.*")
 
 
+def caught_up(state: StateDir) -> DataFrame:
+    """The changes of all finished micro-batches merged, starting from what was merged last time."""
+    changes = state.read("changes", T.StructType([*CHANGES, *BATCH]))
+    last = changes.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return merged_changes(changes)
+    # A merged table counts once its number is noted, which happens after it is complete.
+    merged = state.read("merged_up_to", BATCH).agg(F.max("batch_id")).first()[0]
+    if merged is not None:
+        earlier = state.read(f"merged/{merged}", CHANGES)
+        if merged == last:
+            return earlier
+        changes = changes.where(F.col("batch_id") > merged).drop("batch_id").unionByName(earlier)
+    facts = state.write(f"merged/{last}", merged_changes(changes), CHANGES)
+    state.spark.createDataFrame([(last,)], BATCH).write.mode("append").parquet(state.table_path("merged_up_to"))
+    return facts
+
+
 def run_ingest_stream(spark: SparkSession, folder: str, redirects: DataFrame, state_root: str,
                       checkpoint: str, file_glob: str | None = None,
                       max_files_per_trigger: int | None = None) -> IngestState:
@@ -50,5 +69,4 @@ def run_ingest_stream(spark: SparkSession, folder: str, redirects: DataFrame, st
              .foreachBatch(apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    facts = stored(merged_changes(StateDir(spark, state_root).read("changes", CHANGES)), "products")
-    return ingest_facts(empty_state(spark), facts, redirects)
+    return ingest_facts(empty_state(spark), caught_up(StateDir(spark, state_root)), redirects)

@@ -83,6 +83,18 @@ def test_polls_landing_out_of_order_end_like_one_ingest(spark):
     assert {(r.name, r.votes_count) for r in ingest.product_report(state).collect()} == {("Old name", 80), ("App", 9)}
 
 
+def test_ingest_goes_on_from_what_was_merged(spark, tmp_path):
+    redirects = table(spark, "redirects", [])
+    landings = [polls_df(spark, [(seq, [post(1, 10 * seq, f"Name {seq}"), post(seq, 5)])]) for seq in (2, 3, 4)]
+    for polls in landings:
+        polls.coalesce(1).write.mode("append").parquet(str(tmp_path / "polls"))
+        state = run_ingest_stream(spark, str(tmp_path / "polls"), redirects, str(tmp_path / "state"), str(tmp_path / "ck"))
+        for merged in (tmp_path / "state" / "changes").glob("batch_id=*"):  # no longer needed
+            merged.rename(tmp_path / f"set-aside-{merged.name}")
+    got = {(r.id, r.name, r.votes_count) for r in ingest.product_report(state).collect()}
+    assert got == {(1, "Name 2", 40), (2, "App", 5), (3, "App", 5), (4, "App", 5)}
+
+
 def test_hourly_stream_equals_batch_rollup(spark, root):
     base = str(root / "sf0.001")
     work = tempfile.mkdtemp(prefix="lp-hourly-", dir="/tmp")
