@@ -1,7 +1,8 @@
 """A corpus made ready for training in five stages.
 
 Each stage works on what the one before it kept, written as Parquet in the
-session's shared folder and read again. All but the last return the columns of
+session's shared folder and read again; then the files of the stage before are
+removed. All but the last return the columns of
 ``documents``; the last returns packed token sequences.
 """
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from launchpulse.llm import exact_dedup, language_id, packing, secret_scan, simhash
 from launchpulse.llm.queries import PIECES, RANKS, tokenizer_file
 from launchpulse.llm.text import read_table
-from launchpulse.session import stored
+from launchpulse.session import Succession
 
 
 def identified_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -60,7 +61,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over ``documents`` in ``folder``."""
-    docs = read_table(spark, folder, "documents")
+    docs, kept = read_table(spark, folder, "documents"), Succession()
     for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        docs = kept.store(stage(spark, docs, folder), name.replace(" ", "-"))
     return STAGES[-1][1](spark, docs, folder)
