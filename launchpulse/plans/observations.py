@@ -14,7 +14,7 @@ reuse that exchange and sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchpulse.functions.timecols import parse_instant
@@ -47,14 +47,20 @@ def product_facts(polls: DataFrame) -> DataFrame:
     ``day`` (date), ``first_seq``/``first_pos``, ``votes_count``,
     ``comments_count`` and ``last_seq``/``last_pos`` of the latest listing.
     """
-    posts = poll_posts(polls)
+    return fact_columns(poll_posts(polls).groupBy("id").agg(*first_and_last()))
+
+
+def first_and_last() -> list[Column]:
+    """Aggregates of a product's posts: ``f``, its first listing, and ``l``, the counts of its last."""
     first_key = F.struct("poll_seq", "pos")
     last_key = F.struct("poll_seq", (-F.col("pos")).alias("neg_pos"))
-    agg = posts.groupBy("id").agg(
-        F.min_by(F.struct(*_FIRST_FIELDS, "poll_seq", "pos"), first_key).alias("f"),
-        F.max_by(F.struct("votes_count", "comments_count", "poll_seq", "pos"), last_key).alias("l"),
-    )
-    return agg.select(
+    return [F.min_by(F.struct(*_FIRST_FIELDS, "poll_seq", "pos"), first_key).alias("f"),
+            F.max_by(F.struct("votes_count", "comments_count", "poll_seq", "pos"), last_key).alias("l")]
+
+
+def fact_columns(products: DataFrame, *more: str) -> DataFrame:
+    """The columns of :func:`product_facts` from ``id`` and :func:`first_and_last`, and ``more``."""
+    return products.select(
         "id", "f.name", "f.tagline",
         parse_instant(F.col("f.created_at_text")).alias("created_at"),
         F.col("f.day_text").try_cast("date").alias("day"),
@@ -62,5 +68,5 @@ def product_facts(polls: DataFrame) -> DataFrame:
         "f.current_user_json", "f.maker_inside", "f.user_json",
         F.col("f.poll_seq").alias("first_seq"), F.col("f.pos").alias("first_pos"),
         "l.votes_count", "l.comments_count",
-        F.col("l.poll_seq").alias("last_seq"), F.col("l.pos").alias("last_pos"),
+        F.col("l.poll_seq").alias("last_seq"), F.col("l.pos").alias("last_pos"), *more,
     )

@@ -7,12 +7,13 @@ reports find them so ingest can set them aside and the feed can be watched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchpulse import schemas as S
 from launchpulse.operators.sequence import prefix_max_before
-from launchpulse.sources.landed import listed_posts, parsed_body
+from launchpulse.plans.observations import fact_columns, first_and_last
+from launchpulse.sources.landed import listed_posts, parsed_body, post_rows
 
 _BLANK_RE = r"^\s*$"
 
@@ -60,7 +61,8 @@ def _classified_rows(polls: DataFrame) -> DataFrame:
     return polls.select(
         "*", reason.alias("reason"),
         F.when(reason == "post_without_id", n_bad).cast("bigint").alias("n_bad"),
-        F.coalesce(F.size(posts), F.lit(0)).alias("n_posts")).drop("_parsed")
+        F.coalesce(F.size(posts), F.lit(0)).alias("n_posts"),
+        F.when(F.size("_parsed") == 2, posts).alias("posts")).drop("_parsed")
 
 
 def classify_polls(polls: DataFrame) -> DataFrame:
@@ -73,19 +75,34 @@ def classify_polls(polls: DataFrame) -> DataFrame:
         "poll_seq", "day", "polled_at", "reason", "n_bad", "n_posts"))
 
 
-def split_polls(polls: DataFrame):
-    """``(clean, quarantine)``: polls that feed ingest and polls set aside.
+def quarantined_polls(polls: DataFrame) -> DataFrame:
+    """``(poll_seq, day, reason, n_bad)`` of each poll that cannot be ingested as a whole."""
+    # Tested after the grouping: a filter on the reason before it would have each body parsed twice.
+    return (_classified_rows(polls).groupBy("poll_seq").agg(F.max(_set_aside()).alias("bad"))
+            .where(F.col("bad").isNotNull()).select("poll_seq", "bad.*"))
 
-    A poll with some posts lacking an id is quarantined for those posts and
-    still feeds its good posts to ingest. The clean side keeps repeated copies,
-    which ingest's ordered aggregations absorb, so no body is shuffled here.
+
+def _set_aside() -> Column:
+    return F.when(F.col("reason").isNotNull(), F.struct("day", "reason", "n_bad"))
+
+
+def split_facts(polls: DataFrame, materialize=None) -> tuple[DataFrame, DataFrame]:
+    """``(facts, quarantine)``: the product summaries that feed ingest, and the polls set aside.
+
+    A poll with some posts lacking an id is quarantined for those posts and still
+    feeds its good posts to ingest. Both come from one grouping, to which
+    ``materialize`` is applied, so each body is parsed once: whatever cannot be
+    ingested has no product id and is grouped by its poll instead.
     """
-    rows = _classified_rows(polls)
-    quarantine = distinct_polls(rows.where(F.col("reason").isNotNull())
-                                .select("poll_seq", "day", "reason", "n_bad"))
-    clean = (rows.where(F.col("reason").isNull() | (F.col("reason") == "post_without_id"))
-             .select(*polls.columns))
-    return clean, quarantine
+    rows = post_rows(_classified_rows(polls), "poll_seq", "day", "reason", "n_bad", without_id=True)
+    bad_seq = F.when(F.col("id").isNull(), F.col("poll_seq"))
+    groups = rows.groupBy("id", bad_seq.alias("bad_seq")).agg(
+        *first_and_last(), F.max(F.when(F.col("id").isNull(), _set_aside())).alias("bad"))
+    groups = fact_columns(groups, "bad_seq", "bad")
+    if materialize is not None:
+        groups = materialize(groups)
+    quarantine = groups.where(F.col("bad").isNotNull()).select(F.col("bad_seq").alias("poll_seq"), "bad.*")
+    return groups.where(F.col("id").isNotNull()).drop("bad_seq", "bad"), quarantine
 
 
 def late_polls(polls: DataFrame) -> DataFrame:

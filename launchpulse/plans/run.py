@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from launchpulse import schemas as S
 from launchpulse.config import DEFAULT_AS_OF, DEFAULT_RULES, AlertRules
 from launchpulse.plans import alerts, ingest, matching, stakeholders
-from launchpulse.plans.polls import split_polls
+from launchpulse.plans.polls import split_facts
 from launchpulse.plans.state import StateDir
 from launchpulse.session import checkpoint_root
 from launchpulse.sources.landed import LandedTables
@@ -110,10 +110,9 @@ class AlertRun:
         if not self.done("ingest"):
             before = self._start("ingest")
             start = ingest.IngestState.read(before)
-            clean, quarantine = split_polls(self.new_polls(before, out))
+            facts, quarantine = split_facts(self.new_polls(before, out), materialize=_checkpoint)
             out.write("poll_quarantine", quarantine, QUARANTINE)
-            ingest.ingest(start, clean, self.landed.redirects,
-                          materialize=_checkpoint).write(out)
+            ingest.ingest_facts(start, facts, self.landed.redirects).write(out)
             self._finish("ingest")
         return ingest.IngestState.read(out)
 

@@ -245,7 +245,7 @@ def duplicate_polls(spark: SparkSession, base: str) -> DataFrame:
 
 
 def poll_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    return polls.split_polls(LandedTables(spark, base).post_polls)[1]
+    return polls.quarantined_polls(LandedTables(spark, base).post_polls)
 
 
 def late_polls(spark: SparkSession, base: str) -> DataFrame:

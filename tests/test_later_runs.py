@@ -3,12 +3,14 @@
 import hashlib
 from types import SimpleNamespace
 
+from pyspark.sql import functions as F
+
 from launchpulse import queries
 from launchpulse.config import DEFAULT_RULES
 from launchpulse.functions.urls import site_host
 from launchpulse.plans.ingest import ingest_all, ingest_changes, product_report
 from launchpulse.plans.matching import site_match_suggestions
-from launchpulse.plans.run import AlertRun
+from launchpulse.plans.run import QUARANTINE, AlertRun
 from launchpulse.session import new_run_dir
 from launchpulse.sources.landed import LandedTables
 from tests.builders import T0, polls_df, post, table
@@ -68,3 +70,19 @@ def test_messages_follow_the_templates(spark, root):
         choice = choices[int(hashlib.md5(f"{r.product_id}:{r.tier}:{r.handle}".encode()).hexdigest()[:8], 16) % len(choices)]
         product = products[r.product_id]
         assert r.message == choice.format(handle=r.handle, name=product.name or "", url=short[product.redirect_url])
+
+
+def test_an_ingest_reads_each_poll_body_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(body):
+        read.add(1)
+        return body
+
+    polls = polls_df(spark, [(1, [post(1, 10), {"name": "no id"}, post(2, 3)]), (2, None), (3, "{"), (4, []), (5, [post(1, 12)])])
+    landed = SimpleNamespace(post_polls=polls.withColumn("body", F.udf(counted)("body")), redirects=table(spark, "redirects", []))
+    run = AlertRun(spark, landed, new_run_dir(spark, "once"))
+    assert {(r.id, r.votes_count) for r in product_report(run.run_ingest()).collect()} == {(1, 12), (2, 3)}
+    aside = run.step("ingest").read("poll_quarantine", QUARANTINE).select("poll_seq", "reason", "n_bad").collect()
+    assert {tuple(r) for r in aside} == {(1, "post_without_id", 1), (2, "null_body", None), (3, "malformed", None), (4, "no_posts", None)}
+    assert read.value == 5

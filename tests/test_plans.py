@@ -23,7 +23,7 @@ def test_no_python_udf_and_no_cartesian(spark, root, name):
         assert banned not in plan, banned
 
 
-@pytest.mark.parametrize("name", ["milestone_crossings", "vote_velocity", "feed_day_coverage", "vote_timeline", "daily_launch_stats"])
+@pytest.mark.parametrize("name", ["milestone_crossings", "vote_velocity", "feed_day_coverage", "vote_timeline", "daily_launch_stats", "poll_quarantine"])
 def test_poll_bodies_are_parsed_once(spark, root, name):
     df = getattr(queries, name)(spark, str(root / "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
