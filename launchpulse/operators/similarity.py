@@ -23,15 +23,17 @@ def pieces(text: Column, length: int) -> Column:
 
 
 def _rarest_first(texts: DataFrame, limit: float, length: int) -> DataFrame:
-    """``(side, text, set, head)``: numbers of the pieces of each text, and the rarest ones, which similar texts share."""
+    """``(side, text, set, bits, head)``: numbers of the pieces of each text, marks of them in 64 bits, and how many come first."""
     each = stored(texts.select("side", "text", F.explode(pieces(F.col("text"), length)).alias("piece")), "pieces")
-    # An order by frequency that needs no global sort: pieces with equal counts and hashes are told apart by their text.
-    counts = each.groupBy("piece").agg(F.count("piece").alias("n"))
-    order = F.struct("n", F.xxhash64("piece").alias("hash"), "piece")
-    sets = split_join(each, counts, "piece").groupBy("side", "text").agg(F.array_sort(F.collect_list(order)).alias("set"))
+    # Pieces that bring few pairs together count as rare, first of all those that only one side has.
+    meetings = F.count_if(F.col("side") == 0) * F.count_if(F.col("side") == 1)
+    numbers = stored(each.groupBy("piece").agg(meetings.alias("meetings")).withColumn("number", F.monotonically_increasing_id()), "pieces")
+    order = F.struct("meetings", "number")
+    sets = (split_join(each, numbers, "piece").groupBy("side", "text")
+            .agg(F.array_sort(F.collect_list(order))["number"].alias("set"),
+                 F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("number", F.lit(64)).cast("int"))).alias("bits")))
     size = F.size("set")
-    head = F.slice("set", F.lit(1), size - F.ceil(size * limit - 1e-9).cast("int") + 1)
-    return stored(sets.select("side", "text", F.col("set.piece").alias("set"), head["piece"].alias("head")), "pieces")
+    return stored(sets.withColumn("head", size - F.ceil(size * limit - 1e-9).cast("int") + 1), "pieces")
 
 
 def similar_texts(left: DataFrame, right: DataFrame, limit: float = 0.5, length: int = 3) -> DataFrame:
@@ -47,10 +49,17 @@ def similar_texts(left: DataFrame, right: DataFrame, limit: float = 0.5, length:
         right.select("text").distinct().withColumn("side", F.lit(1)))
     sets = _rarest_first(sides, limit, length)
     meet = lambda side, name: sets.where(F.col("side") == side).select(
-        F.col("text").alias(name), F.col("set").alias(f"{name}_set"), F.col("head").alias(f"{name}_head"), F.explode("head").alias("piece"))
-    a, b = F.size("left_set"), F.size("right_set")
-    common = F.size(F.array_intersect("left_set", "right_set"))
+        F.col("text").alias(name), F.col("set").alias(f"{name}_set"), F.col("bits").alias(f"{name}_bits"),
+        F.size("set").alias(f"{name}_size"), F.posexplode(F.slice("set", F.lit(1), F.col("head"))).alias(f"{name}_pos", "piece"))
+    a, b = F.col("left_size"), F.col("right_size")
+    needed = (a + b) * (limit / (1 + limit)) - 1e-9
+    # What can still be common from the first common piece on, and by the marks that differ: cheap bounds on most pairs.
+    rest = F.least(a - F.col("left_pos"), b - F.col("right_pos"))
+    alike = (a + b - F.bit_count(F.col("left_bits").bitwiseXOR(F.col("right_bits")))) / 2
+    # The condition around the sets' comparison keeps Spark from comparing first and testing the bounds later.
+    both = F.when((rest >= needed) & (alike >= needed), F.array_intersect("left_set", "right_set"))
+    common = F.size("common")
     return (meet(0, "left").join(meet(1, "right"), "piece")
-            .where((F.least(a, b) >= F.greatest(a, b) * limit - 1e-9)
-                   & (F.array_intersect("left_head", "right_head")[0] == F.col("piece")))
-            .select("left", "right", (common / (a + b - common)).alias("similarity")).where(F.col("similarity") >= limit))
+            .select("left", "right", "piece", (a + b).alias("sizes"), both.alias("common"))
+            .where(F.get("common", F.lit(0)) == F.col("piece"))
+            .select("left", "right", (common / (F.col("sizes") - common)).alias("similarity")).where(F.col("similarity") >= limit))

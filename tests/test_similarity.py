@@ -37,6 +37,12 @@ def test_similar_texts_equal_comparing_all(spark, limit):
     assert {(r.left, r.right): r.similarity for r in got} == pytest.approx(plain_pairs(left, right, limit))
 
 
+def test_sets_are_compared_only_where_bounds_allow_a_match(spark):
+    texts = spark.createDataFrame([("blue whale",), ("white whale",)], "text string")
+    plan = similar_texts(texts, texts)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("array_intersect(") == plan.count("THEN array_intersect(") > 0
+
+
 def test_names_are_compared_without_case_and_extra_space(spark):
     products = spark.createDataFrame([(1, " Blue\t\nWhale "), (2, "blue whale"), (3, None), (4, " \n"), (5, "Blue Whale"), (6, "x")], "id long, name string")
     links = spark.createDataFrame([(5, 9), (2, None)], "product_id long, al_company_id long")
